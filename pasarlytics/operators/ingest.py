@@ -39,13 +39,16 @@ def _any_not_null(cols: list[str]) -> Column:
     return cond
 
 
-def shopee_line_checks(lines: DataFrame) -> DataFrame:
-    """Shopee lines with the trimmed ``order_id`` and the ``reason`` a line is dropped (null if kept)."""
-    return (lines.withColumn("order_id", _trimmed_id("no_pesanan"))
-            .withColumn("reason",
-                        F.when(F.col("order_id").isNull(), F.lit("missing_order_id"))
-                        .when(_any_not_null(SHOPEE_MARKERS), F.lit("cancelled"))
-                        .when(parse_money(F.col("total_pembayaran")) == 0, F.lit("unpaid"))))
+def shopee_line_checks(lines: DataFrame, check_paid: bool = True) -> DataFrame:
+    """Shopee lines with the trimmed ``order_id`` and the ``reason`` a line is dropped (null if kept).
+
+    ``check_paid=False`` skips the unpaid check, for exports without a paid-total column.
+    """
+    reason = (F.when(F.col("order_id").isNull(), F.lit("missing_order_id"))
+              .when(_any_not_null(SHOPEE_MARKERS), F.lit("cancelled")))
+    if check_paid:
+        reason = reason.when(parse_money(F.col("total_pembayaran")) == 0, F.lit("unpaid"))
+    return lines.withColumn("order_id", _trimmed_id("no_pesanan")).withColumn("reason", reason)
 
 
 def tiktok_line_checks(lines: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def _finish_orders(orders: DataFrame, formats: tuple[str, ...], channel: str) ->
             .select(*NORMALIZED_COLUMNS))
 
 
-def normalize_shopee(lines: DataFrame) -> DataFrame:
+def normalize_shopee(lines: DataFrame, check_paid: bool = True) -> DataFrame:
     """One order per (source_file, order_id) from raw Shopee lines.
 
     Drops lines without an order number, cancelled or returned lines, and lines of unpaid
@@ -88,7 +91,7 @@ def normalize_shopee(lines: DataFrame) -> DataFrame:
     the first non-null values in line order; without a supplied id the customer id is the
     short hash of the username. Orders without time or username, or with amount <= 0, go.
     """
-    kept = shopee_line_checks(lines).filter(F.col("reason").isNull())
+    kept = shopee_line_checks(lines, check_paid).filter(F.col("reason").isNull())
     kept = kept.select(
         "source_file", "order_id", "source_row",
         (parse_int(F.col("jumlah")) * parse_money(F.col("harga_awal"))).alias("line_value"),
@@ -141,7 +144,7 @@ def normalize_tiktok(lines: DataFrame) -> DataFrame:
     return _finish_orders(orders, TIKTOK_TIME_FORMATS, "TikTok")
 
 
-def normalize_whatsapp(rows: DataFrame) -> DataFrame:
+def normalize_whatsapp(rows: DataFrame, keep_row: bool = False) -> DataFrame:
     """Conform hand-kept WhatsApp order rows (one row per order, no roll-up).
 
     Rows without an order number are rejected; rows without a readable time or a username,
@@ -149,7 +152,7 @@ def normalize_whatsapp(rows: DataFrame) -> DataFrame:
     """
     r = rows.withColumn("order_id", _trimmed_id("no_pesanan")).filter(F.col("order_id").isNotNull())
     r = r.select(
-        "source_file", "order_id",
+        "source_file", *(["source_row"] if keep_row else []), "order_id",
         parse_time(F.col("waktu_pesanan_dibuat"), WHATSAPP_TIME_FORMATS).alias("order_ts"),
         F.col("username_pembeli").alias("username"), "user_id",
         parse_money(F.col("total_harga_produk")).cast(AMOUNT).alias("amount"),

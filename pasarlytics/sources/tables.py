@@ -94,11 +94,14 @@ def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
     return spark.read.schema(schema).parquet(path)
 
 
-def write_version(df: DataFrame, table_dir: str) -> str:
+def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version; it becomes current when the write commits."""
     name = f"v_{int(time.time() * 1000):015d}_{uuid.uuid4().hex[:8]}"
     path = f"{table_dir.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 

@@ -42,10 +42,10 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return v.item()
-    if isinstance(v, list) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
-        return tuple(v)
     return v
 
 

@@ -67,12 +67,15 @@ def _first_by_row(value: str) -> Column:
 def _distinct_lines(lines: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Collapse repeated ``(source_file, source_row)`` copies, after one shuffle on ``keys``.
 
+    A re-uploaded copy of a line can lose a value (a price exported as '-'), so the line
+    keeps the larger line value of its copies and the least non-null text of each field.
     ``keys`` start with source_file and hold the grouping of the later roll-up, so the
     hash partitioning done here also serves that roll-up without a second exchange.
     """
     return (lines.repartition(*keys)
             .groupBy(*keys, "source_row")
-            .agg(*[F.min(v).alias(v) for v in values]))
+            .agg(F.max("line_value").alias("line_value"),
+                 *[F.min(v).alias(v) for v in values if v != "line_value"]))
 
 
 def _finish_orders(orders: DataFrame, formats: tuple[str, ...], channel: str) -> DataFrame:

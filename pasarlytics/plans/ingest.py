@@ -127,7 +127,7 @@ def merge_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows added, rows skipped as already stored, and the resulting total, for the batch."""
     stored = load_orders(spark, table_path(data_dir, "merged_orders"))
-    return ingest.merge_stats(upload_batch(spark, data_dir), stored)
+    return ingest.merge_stats(upload_batch(spark, data_dir).persist(), stored)
 
 
 def export_orders(spark: SparkSession, data_dir: str) -> DataFrame:

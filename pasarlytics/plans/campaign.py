@@ -93,7 +93,8 @@ def voucher_effectiveness(spark: SparkSession, data_dir: str, baseline_month: st
     orders, base, ledger = _campaign(spark, data_dir, baseline_month, eval_month)
     cohorts = campaign.campaign_cohorts(base, ledger)
     first, last = campaign.month_bounds(eval_month)
-    month_orders = orders.filter(rfm.in_dates(F.col("order_ts"), first, last))
+    month_orders = (orders.filter(rfm.in_dates(F.col("order_ts"), first, last))
+                    .select("user_id", "order_id").distinct())
     return campaign.voucher_effectiveness(cohorts, month_orders, VOUCHER_RATES)
 
 

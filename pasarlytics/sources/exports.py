@@ -145,23 +145,47 @@ def canonical_rows(file_id: int, channel: str, grid: list[list[str | None]] | No
 def _decode_batches(batches):
     cols = [c.split()[0] for c in DECODED_SCHEMA.split(", ")]
     for pdf in batches:
-        out = []
         for rec in pdf.itertuples(index=False):
             channel = FOLDER_CHANNEL.get(str(rec.folder).lower(), str(rec.folder))
             info, rows = canonical_rows(int(rec.file_id), channel, read_grid(rec.file_name, bytes(rec.content)))
-            out.append(info)
-            out.extend(rows)
-        yield pd.DataFrame([[rec.get(c) for c in cols] for rec in out], columns=cols, dtype=object)
+            # one frame per file keeps a task's memory to one decoded file at a time
+            yield pd.DataFrame([[r.get(c) for c in cols] for r in [info, *rows]], columns=cols, dtype=object)
+
+
+# Files decoded per task; few per partition keeps Arrow batches of file contents small.
+FILES_PER_TASK = 8
 
 
 def decode_exports(files: DataFrame) -> DataFrame:
     """Decode every non-lock file into 'file' and 'row' records (see ``DECODED_SCHEMA``).
 
-    Files are hash-partitioned by file_id so decoding spreads over tasks; one file is the
-    unit of work, as a file must be read whole to know its header.
+    Files are hash-partitioned by file_id into partitions of about ``FILES_PER_TASK``
+    files, so decoding spreads over tasks; one file is the unit of work, since a file
+    must be read whole to know its header.
     """
     usable = files.filter(~F.col("file_name").startswith(LOCK_PREFIX))
-    parts = max(1, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_files = usable.select("file_id").count()
+    parts = max(1, -(-n_files // FILES_PER_TASK))
     return (usable.select("file_id", "folder", "file_name", "content")
             .repartition(parts, "file_id")
             .mapInPandas(_decode_batches, DECODED_SCHEMA))
+
+
+def discover_exports(spark, dirs_by_channel: dict[str, str]) -> DataFrame:
+    """Uploaded export files found in one folder per channel, as an ``export_files``-shaped table.
+
+    Reads ``*.csv`` and ``*.xls*`` files with the ``binaryFile`` source (content stays
+    on the executors), skips '~$' lock files, and tags each file with its folder's
+    channel key. file_id is a stable hash of the path.
+    """
+    out = None
+    for folder, path in dirs_by_channel.items():
+        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{csv,xls*}")
+                 .option("recursiveFileLookup", "true").load(path))
+        files = files.select(
+            F.xxhash64("path").alias("file_id"), F.lit(folder).alias("folder"),
+            F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"), "content")
+        files = files.filter(~F.col("file_name").startswith(LOCK_PREFIX))
+        out = files if out is None else out.unionByName(files)
+    return out

@@ -76,3 +76,23 @@ def test_bad_files(spark):
     assert log[5] == ("ok", 1, None)
     archive = {(r["channel"], r["month"]): r["file_id"] for r in latest_per_month(files).collect()}
     assert archive == {("Shopee", 7): 5, ("TikTok", 7): 2}
+
+
+def test_discover_exports_from_folders(spark, tmp_dir):
+    import os
+    shop, tik = os.path.join(tmp_dir, "shopee"), os.path.join(tmp_dir, "tiktok")
+    os.makedirs(shop)
+    os.makedirs(tik)
+    with open(os.path.join(shop, "Order.all.202407.csv"), "wb") as fh:
+        fh.write(b"No. Pesanan,Jumlah,Harga Awal\nA1,1,5000\n")
+    with open(os.path.join(shop, "~$Order.all.202407.xlsx"), "wb") as fh:
+        fh.write(b"\x00lock")
+    with open(os.path.join(shop, "notes.txt"), "wb") as fh:
+        fh.write(b"not an export")
+    with open(os.path.join(tik, "orders.xlsx"), "wb") as fh:
+        fh.write(xlsx_bytes([["Order ID", "Quantity"], ["99", "1"]]))
+    found = exports.discover_exports(spark, {"shopee": shop, "tiktok": tik})
+    names = sorted((r["folder"], r["file_name"]) for r in found.collect())
+    assert names == [("shopee", "Order.all.202407.csv"), ("tiktok", "orders.xlsx")]
+    rows = exports.decode_exports(found).filter("kind = 'row'").collect()
+    assert sorted((r["channel"], r["order_id"]) for r in rows) == [("Shopee", "A1"), ("TikTok", "99")]

@@ -93,12 +93,11 @@ def segment_summary_of(customers: DataFrame, segments: DataFrame) -> DataFrame:
 
     ``customers`` is a build_rfm table; ``segments`` maps consumer user_id to segment.
     """
-    def means(df):
-        return [F.count(F.lit(1)).alias("customers"),
-                F.avg("recency").alias("r"), F.avg("frequency").alias("f"), F.avg("monetary").alias("m")]
+    means = [F.count(F.lit(1)).alias("customers"),
+             F.avg("recency").alias("r"), F.avg("frequency").alias("f"), F.avg("monetary").alias("m")]
     seg = (customers.filter(~F.col("is_b2b")).join(segments.select("user_id", "segment"), "user_id")
-           .groupBy("segment").agg(*means(None)))
-    biz = customers.filter(F.col("is_b2b")).agg(*means(None)).select(F.lit("B2B").alias("segment"), "*")
+           .groupBy("segment").agg(*means))
+    biz = customers.filter(F.col("is_b2b")).agg(*means).select(F.lit("B2B").alias("segment"), "*")
     out = seg.unionByName(biz)
     return out.select(
         "segment", "customers",

@@ -1,4 +1,7 @@
-"""Normalisation, merge and rebuild on small hand-built exports with odd rows."""
+"""Normalisation, merge and rebuild on small hand-built exports with odd rows.
+
+All export lines, names and order numbers below are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 

@@ -244,3 +244,15 @@ def cleaning_stats(before: DataFrame, after: DataFrame) -> DataFrame:
         ).select("x.*")
     b, a = measure(before, "before"), measure(after, "after")
     return b.join(a, "metric").withColumn("removed", F.col("before") - F.col("after"))
+
+
+def fill_order_id(rows: DataFrame, order_col: str = "no_pesanan") -> DataFrame:
+    """Give rows of a sheet without an order-number column ids 'UNK_<n>', n = 0, 1, ... in
+    (source_file, source_row) order; sheets that have the column are returned unchanged.
+
+    The numbering is the distributed unique rank, so no single task sees every row.
+    """
+    if order_col in rows.columns:
+        return rows
+    ranked = unique_rank(rows, [F.col("source_file").asc(), F.col("source_row").asc()], rank_col="_n")
+    return ranked.withColumn(order_col, F.concat(F.lit("UNK_"), (F.col("_n") - 1).cast("string"))).drop("_n")

@@ -101,3 +101,12 @@ def test_rebuild_last_file_wins(spark):
                        F.col("amount").cast("decimal(18,2)").alias("amount"), "channel")
     got = {r["order_id"]: (r["channel"], int(r["amount"])) for r in ingest.rebuild_orders(rows).collect()}
     assert got == {"A": ("TikTok", 3), "B": ("Shopee", 5)}
+
+
+def test_fill_order_id_numbers_rows_in_sheet_order(spark):
+    rows = spark.createDataFrame([("b.xlsx", 1, "x"), ("a.xlsx", 2, "y"), ("a.xlsx", 1, "z")],
+                                 "source_file string, source_row long, username_pembeli string")
+    got = {(r["source_file"], r["source_row"]): r["no_pesanan"] for r in ingest.fill_order_id(rows).collect()}
+    assert got == {("a.xlsx", 1): "UNK_0", ("a.xlsx", 2): "UNK_1", ("b.xlsx", 1): "UNK_2"}
+    with_ids = rows.withColumn("no_pesanan", F.lit("K1"))
+    assert ingest.fill_order_id(with_ids).columns == with_ids.columns

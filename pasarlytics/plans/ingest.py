@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from pasarlytics.operators import ingest
 from pasarlytics.session import warehouse_dir
-from pasarlytics.sources.tables import (ORDER_SCHEMA, append_rows, read_current, read_table, table_path,
-                                        load_orders, write_version)
+from pasarlytics.sources.tables import (ORDER_SCHEMA, append_rows, load_orders, read_current, read_parts,
+                                        read_table, table_path, write_part, write_version)
 
 
 def _text_schema(names: list[str]) -> T.StructType:
@@ -84,39 +84,39 @@ def null_id_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_table_dir(spark: SparkSession, data_dir: str) -> str:
-    """Location of the maintained order table for a source folder."""
+    """Location of the appended parts of the maintained order table for a source folder."""
     digest = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{warehouse_dir(spark)}/orders-{digest}"
 
 
 def current_orders(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
-    """The maintained order table; before its first write, the stored table of ``data_dir``."""
-    current = read_current(spark, table_dir, ORDER_SCHEMA)
-    if current is None:
-        return load_orders(spark, table_path(data_dir, "merged_orders"))
-    return current.filter(F.col("order_ts").isNotNull())
+    """The maintained order table: the stored table of ``data_dir`` plus every committed append part."""
+    stored = load_orders(spark, table_path(data_dir, "merged_orders"))
+    parts = read_parts(spark, table_dir, ORDER_SCHEMA)
+    return stored if parts is None else stored.unionByName(parts.filter(F.col("order_ts").isNotNull()))
 
 
 def ingest_upload_batch(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Whole upload job: normalise the three exports, merge, write the order table and counts.
+    """Whole upload job: normalise the three exports, merge into the order table, log the counts.
 
-    The merged table is written as a new version and becomes current only when the write
-    commits, so a stopped run leaves the previous table. A rerun reads the table it wrote
-    and, since every batch order id is then stored, adds nothing.
+    The orders whose id is not stored yet are written as one new append part of the table,
+    visible only once its write commits; the stored rows are never rewritten, so the cost
+    of an upload follows the batch, not the table. A rerun (after a stop, or on the same
+    input) finds every batch order id stored and writes nothing.
     """
     table_dir = table_dir or order_table_dir(spark, data_dir)
     stored = current_orders(spark, data_dir, table_dir)
     batch = upload_batch(spark, data_dir).persist()
     stats = ingest.merge_stats(batch, stored).crossJoin(null_id_count(spark, data_dir)).first()
-    if stats["added"] > 0 or read_current(spark, table_dir, ORDER_SCHEMA) is None:
-        merged, _ = ingest.merge_orders(batch, stored)
-        write_version(merged, table_dir)
+    if stats["added"] > 0:
+        _, inserted = ingest.merge_orders(batch, stored)
+        write_part(inserted, table_dir)
     log = spark.createDataFrame(
         [(dt.datetime.now(), data_dir, stats["rejected_null_ids"], stats["added"], stats["duplicates"],
           stats["total"])], MERGE_LOG_SCHEMA)
     append_rows(log, table_dir + "_merge_log")
     batch.unpersist()
-    return read_current(spark, table_dir, ORDER_SCHEMA)
+    return current_orders(spark, data_dir, table_dir)
 
 
 def merge_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from pasarlytics.plans.ingest import WHATSAPP_RAW_SCHEMA
 from pasarlytics.session import checkpoint_dir, warehouse_dir
-from pasarlytics.sources.tables import (ORDER_SCHEMA, append_rows, list_dir, load_orders, read_appendable,
-                                        read_current, table_path)
+from pasarlytics.sources.tables import ORDER_SCHEMA, load_orders, read_current, table_path
 from pasarlytics.streaming import orders as streaming
 
 
@@ -25,18 +24,16 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataF
 
 
 def streaming_append_orders(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Stream the WhatsApp order rows into the append-only order table; restart-safe.
+    """Stream the WhatsApp order rows into the order table; restart-safe and append-only.
 
-    The table starts as the stored order table (copied once, on first run) and only ever
-    receives appends.
+    The order table is the stored table of ``data_dir`` plus the parts the stream commits.
     """
     table_dir = table_dir or f"{warehouse_dir(spark)}/stream-orders-{_digest(data_dir)}"
     ckpt = f"{checkpoint_dir(spark).rstrip('/')}/stream-orders-{_digest(data_dir)}"
-    if not any(n.endswith(".parquet") for n in list_dir(spark, table_dir)):
-        append_rows(load_orders(spark, table_path(data_dir, "merged_orders")), table_dir)
+    base = load_orders(spark, table_path(data_dir, "merged_orders"))
     rows = table_stream(spark, data_dir, "whatsapp_orders", WHATSAPP_RAW_SCHEMA)
-    streaming.append_new_orders(spark, rows, table_dir, ckpt)
-    return read_appendable(spark, table_dir, ORDER_SCHEMA)
+    streaming.append_new_orders(spark, rows, table_dir, ckpt, base)
+    return streaming.order_table(spark, base, table_dir)
 
 
 def streaming_monthly_channel_revenue(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

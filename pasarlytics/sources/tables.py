@@ -105,6 +105,31 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     return path
 
 
+def committed_parts(spark: SparkSession, table_dir: str) -> list[str]:
+    """Committed append parts (``part_<millis>_<id>`` folders with ``_SUCCESS``), oldest first."""
+    names = sorted(n for n in list_dir(spark, table_dir) if n.startswith("part_"))
+    return [f"{table_dir.rstrip('/')}/{n}" for n in names if path_exists(spark, f"{table_dir}/{n}/_SUCCESS")]
+
+
+def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame | None:
+    """All committed append parts of a table as one frame, or None if there are none."""
+    parts = committed_parts(spark, table_dir)
+    if not parts:
+        return None
+    return spark.read.schema(schema).parquet(*parts)
+
+
+def write_part(df: DataFrame, table_dir: str) -> str:
+    """Append ``df`` as a new part; it becomes visible when Spark's job commit writes ``_SUCCESS``.
+
+    Only the new rows are written, so an append costs the size of the batch, not of the
+    table, and a failed write leaves no visible rows.
+    """
+    path = f"{table_dir.rstrip('/')}/part_{int(time.time() * 1000):015d}_{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def append_rows(df: DataFrame, table_dir: str) -> None:
     """Append rows to a plain append-only Parquet table (created if absent)."""
     df.write.mode("append").parquet(table_dir)

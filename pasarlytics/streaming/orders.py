@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pasarlytics.operators import ingest
-from pasarlytics.sources.tables import (ORDER_COLUMNS, ORDER_SCHEMA, append_rows, read_appendable, read_current,
-                                        write_version)
+from pasarlytics.sources.tables import ORDER_COLUMNS, ORDER_SCHEMA, read_current, read_parts, write_part, write_version
 
 REVENUE_SCHEMA = T.StructType([
     T.StructField("month", T.StringType()), T.StructField("channel", T.StringType()),
@@ -26,19 +25,31 @@ def first_per_order(batch: DataFrame) -> DataFrame:
     return batch.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
 
 
-def append_new_orders(spark: SparkSession, rows_stream: DataFrame, table_dir: str, checkpoint: str) -> None:
+def order_table(spark: SparkSession, base: DataFrame | None, table_dir: str) -> DataFrame:
+    """A stored base table plus the committed append parts written by the stream."""
+    parts = read_parts(spark, table_dir, ORDER_SCHEMA)
+    if base is None:
+        return parts if parts is not None else spark.createDataFrame([], ORDER_SCHEMA)
+    return base.select(*ORDER_COLUMNS) if parts is None else base.select(*ORDER_COLUMNS).unionByName(parts)
+
+
+def append_new_orders(spark: SparkSession, rows_stream: DataFrame, table_dir: str, checkpoint: str,
+                      base: DataFrame | None = None) -> None:
     """Append normalised WhatsApp rows whose order_id is not in the order table yet.
 
-    Each micro-batch is checked against the table as it is when the batch runs, so a
-    batch replayed after a failure finds its rows already stored and appends nothing.
+    The order table is ``base`` plus the parts this stream has committed. Each micro-batch
+    is checked against the table as it is when the batch runs and writes its new orders as
+    one part, so a batch replayed after a failure finds its rows stored and writes nothing.
     Micro-batches arrive in file order; within one, the first row of an order wins.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        candidates = first_per_order(ingest.normalize_whatsapp(batch, keep_row=True))
-        stored = read_appendable(spark, table_dir, ORDER_SCHEMA)
-        inserted = candidates.select(*ORDER_COLUMNS).join(
-            ingest.stored_keys_in(stored, candidates), "order_id", "left_anti").select(*ORDER_COLUMNS)
-        append_rows(inserted, table_dir)
+        candidates = first_per_order(ingest.normalize_whatsapp(batch, keep_row=True)).select(*ORDER_COLUMNS)
+        stored = order_table(spark, base, table_dir)
+        inserted = candidates.join(ingest.stored_keys_in(stored, candidates), "order_id", "left_anti") \
+            .select(*ORDER_COLUMNS).persist()
+        if not inserted.isEmpty():
+            write_part(inserted, table_dir)
+        inserted.unpersist()
 
     (rows_stream.writeStream.foreachBatch(write_batch)
      .option("checkpointLocation", checkpoint)

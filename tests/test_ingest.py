@@ -110,3 +110,18 @@ def test_fill_order_id_numbers_rows_in_sheet_order(spark):
     assert got == {("a.xlsx", 1): "UNK_0", ("a.xlsx", 2): "UNK_1", ("b.xlsx", 1): "UNK_2"}
     with_ids = rows.withColumn("no_pesanan", F.lit("K1"))
     assert ingest.fill_order_id(with_ids).columns == with_ids.columns
+
+
+def test_upload_job_appends_only_new_orders_and_is_rerunnable(spark, data_root, tmp_dir):
+    from pasarlytics.plans import ingest as jobs
+    from pasarlytics.sources.tables import committed_parts
+    data_dir = f"{data_root}/sf0.001"
+    table = f"{tmp_dir}/orders"
+    first = jobs.ingest_upload_batch(spark, data_dir, table_dir=table)
+    n_first = first.count()
+    stats = jobs.merge_stats(spark, data_dir).first()
+    assert n_first == stats["total"]
+    assert len(committed_parts(spark, table)) == 1
+    second = jobs.ingest_upload_batch(spark, data_dir, table_dir=table)
+    assert second.count() == n_first
+    assert len(committed_parts(spark, table)) == 1

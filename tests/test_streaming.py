@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from pasarlytics.plans.ingest import WHATSAPP_RAW_SCHEMA
-from pasarlytics.sources.tables import ORDER_SCHEMA, append_rows, read_appendable, read_current
+from pasarlytics.sources.tables import ORDER_SCHEMA, read_current
 from pasarlytics.streaming import orders as streaming
 
 
@@ -28,19 +28,18 @@ def test_append_orders_restart(spark, tmp_dir):
                                    "order_id string, order_ts timestamp_ntz, username string, user_id string, "
                                    "amount int, channel string").select(
         *[F.col(f.name).cast(f.dataType) for f in ORDER_SCHEMA.fields])
-    append_rows(stored, table)
     # made-up WhatsApp order sheets
     _write_rows(src, "a.parquet", [("a", 1, "WA1", "WA_1", "2024-07-01 10:00:00", "x", "150.000"),
                                    ("a", 2, "WA2", "WA_2", "2024-07-02 10:00:00", "y", "20.000"),
                                    ("a", 3, "WA2", "WA_2", "2024-07-02 10:00:00", "y", "25.000")])
     schema = WHATSAPP_RAW_SCHEMA
     stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-    streaming.append_new_orders(spark, stream(), table, ckpt)
+    streaming.append_new_orders(spark, stream(), table, ckpt, stored)
     _write_rows(src, "b.parquet", [("b", 1, "WA3", "WA_3", "03/07/2024", "z", "Rp 30.000"),
                                    ("b", 2, "WA2", "WA_2", "2024-07-02 10:00:00", "y", "99.000")])
-    streaming.append_new_orders(spark, stream(), table, ckpt)
-    streaming.append_new_orders(spark, stream(), table, ckpt)
-    got = sorted((r["order_id"], int(r["amount"])) for r in read_appendable(spark, table, ORDER_SCHEMA).collect())
+    streaming.append_new_orders(spark, stream(), table, ckpt, stored)
+    streaming.append_new_orders(spark, stream(), table, ckpt, stored)
+    got = sorted((r["order_id"], int(r["amount"])) for r in streaming.order_table(spark, stored, table).collect())
     assert got == [("WA1", 1000), ("WA2", 20000), ("WA3", 30000)]
 
 

@@ -13,7 +13,7 @@ from pasarlytics.operators import ingest, rfm
 from pasarlytics.plans.reports import customer_orders
 from pasarlytics.session import warehouse_dir
 from pasarlytics.sources import exports
-from pasarlytics.sources.tables import append_rows, read_current, read_table, write_version
+from pasarlytics.sources.tables import append_rows, read_parts, read_table, write_part
 
 READ_COLUMNS = ["file_id", "channel", "source_row", "order_id", "order_time", "username", "quantity", "unit_price",
                 "cancel_marker"]
@@ -89,38 +89,55 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("month", T.IntegerType())])
 
 
+def _channel_of_folder():
+    mapping = F.create_map(*[x for k, v in exports.FOLDER_CHANNEL.items() for x in (F.lit(k), F.lit(v))])
+    return F.coalesce(F.try_element_at(mapping, F.lower(F.col("folder"))), F.col("folder"))
+
+
+def keyed_uploads(files: DataFrame) -> DataFrame:
+    """Uploaded non-lock files keyed by channel and the year and month of their upload."""
+    return (files.filter(~F.col("file_name").startswith(exports.LOCK_PREFIX))
+            .select(_channel_of_folder().alias("channel"), F.year("uploaded_at").alias("year"),
+                    F.month("uploaded_at").alias("month"), "file_id", "file_name", "uploaded_at", "content"))
+
+
+def latest_of(keyed: DataFrame) -> DataFrame:
+    """Per (channel, year, month): the latest upload, ties to the larger file_id.
+
+    The winner is chosen on small columns only; its content is then fetched by key, so
+    file contents are not carried through the aggregation.
+    """
+    keys = ["channel", "year", "month"]
+    winners = keyed.groupBy(*keys).agg(F.max(F.struct("uploaded_at", "file_id")).alias("w")).select(
+        *keys, F.col("w.file_id").alias("file_id"), F.col("w.uploaded_at").alias("uploaded_at"))
+    return (keyed.join(winners, [*keys, "file_id", "uploaded_at"], "left_semi")
+            .dropDuplicates([*keys, "file_id"]).select(*ARCHIVE_COLUMNS))
+
+
 def latest_per_month(files: DataFrame) -> DataFrame:
     """One file per (channel, year, month of upload): the latest upload, ties to the larger file_id."""
-    channel = F.coalesce(F.try_element_at(F.create_map(*[x for k, v in exports.FOLDER_CHANNEL.items()
-                                                          for x in (F.lit(k), F.lit(v))]),
-                                          F.lower(F.col("folder"))), F.col("folder"))
-    keyed = (files.filter(~F.col("file_name").startswith(exports.LOCK_PREFIX))
-             .select(channel.alias("channel"), F.year("uploaded_at").alias("year"),
-                     F.month("uploaded_at").alias("month"), "file_id", "file_name", "uploaded_at", "content"))
-    win = F.max(F.struct("uploaded_at", "file_id", "file_name", "content")).alias("w")
-    return keyed.groupBy("channel", "year", "month").agg(win).select(
-        "channel", "year", "month", "w.file_id", "w.file_name", "w.uploaded_at", "w.content")
+    return latest_of(keyed_uploads(files))
 
 
 def archive_raw_exports(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Keep one raw export per channel and month; a later upload replaces the earlier one.
 
-    The archive is partitioned by channel, year and month. Each run writes a new version
-    holding the previous version's partitions, with only the months touched by this batch
-    replaced, so readers never see a half-written archive.
+    Each run commits the winners of its own uploads as a new part, partitioned by channel,
+    year and month, so only the touched months are written. The archive is the latest
+    upload per month over all committed parts; older copies are superseded, not deleted.
     """
     digest = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
     table_dir = table_dir or f"{warehouse_dir(spark)}/raw-archive-{digest}"
-    fresh = latest_per_month(_files(spark, data_dir))
-    previous = read_current(spark, table_dir, ARCHIVE_SCHEMA)
-    if previous is not None:
-        kept = previous.select(*ARCHIVE_COLUMNS).join(fresh.select("channel", "year", "month"),
-                                                      ["channel", "year", "month"], "left_anti")
-        fresh = latest_per_month(kept.withColumn("folder", F.col("channel")).drop("channel")
-                                 .unionByName(fresh.withColumn("folder", F.col("channel")).drop("channel"),
-                                              allowMissingColumns=True))
-    path = write_version(fresh, table_dir, partition_by=["channel", "year", "month"])
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_COLUMNS)
+    write_part(latest_per_month(_files(spark, data_dir)), table_dir, partition_by=["channel", "year", "month"])
+    return read_archive(spark, table_dir)
+
+
+def read_archive(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The archive: the latest upload per (channel, year, month) over all committed parts."""
+    parts = read_parts(spark, table_dir, ARCHIVE_SCHEMA, partitioned=True)
+    if parts is None:
+        return spark.createDataFrame([], ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS)
+    return latest_of(parts.select(*ARCHIVE_COLUMNS))
 
 
 def id_text(col: str):

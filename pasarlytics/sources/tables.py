@@ -111,22 +111,37 @@ def committed_parts(spark: SparkSession, table_dir: str) -> list[str]:
     return [f"{table_dir.rstrip('/')}/{n}" for n in names if path_exists(spark, f"{table_dir}/{n}/_SUCCESS")]
 
 
-def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame | None:
-    """All committed append parts of a table as one frame, or None if there are none."""
+def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType,
+               partitioned: bool = False) -> DataFrame | None:
+    """All committed append parts of a table as one frame, or None if there are none.
+
+    Unpartitioned parts are read in one scan. Parts written with ``partitionBy`` each
+    have their own partition folders, so they are read one by one (partition columns
+    recovered from the folder names) and unioned.
+    """
     parts = committed_parts(spark, table_dir)
     if not parts:
         return None
-    return spark.read.schema(schema).parquet(*parts)
+    if not partitioned:
+        return spark.read.schema(schema).parquet(*parts)
+    frames = [spark.read.schema(schema).option("basePath", p).parquet(p) for p in parts]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
-def write_part(df: DataFrame, table_dir: str) -> str:
+def write_part(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Append ``df`` as a new part; it becomes visible when Spark's job commit writes ``_SUCCESS``.
 
     Only the new rows are written, so an append costs the size of the batch, not of the
     table, and a failed write leaves no visible rows.
     """
     path = f"{table_dir.rstrip('/')}/part_{int(time.time() * 1000):015d}_{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 

@@ -96,3 +96,20 @@ def test_discover_exports_from_folders(spark, tmp_dir):
     assert names == [("shopee", "Order.all.202407.csv"), ("tiktok", "orders.xlsx")]
     rows = exports.decode_exports(found).filter("kind = 'row'").collect()
     assert sorted((r["channel"], r["order_id"]) for r in rows) == [("Shopee", "A1"), ("TikTok", "99")]
+
+
+def test_archive_keeps_latest_upload_per_month_across_runs(spark, tmp_dir):
+    from pasarlytics.plans import files as jobs
+    from pasarlytics.sources.tables import write_part
+    table = f"{tmp_dir}/archive"
+    first = spark.createDataFrame([
+        (1, "shopee", "a.csv", dt.datetime(2024, 7, 1), b"one"), (2, "shopee", "b.csv", dt.datetime(2024, 8, 1), b"two"),
+    ], "file_id long, folder string, file_name string, uploaded_at timestamp_ntz, content binary")
+    second = spark.createDataFrame([
+        (3, "shopee", "c.csv", dt.datetime(2024, 7, 20), b"three"),
+        (4, "shopee", "~$c.csv", dt.datetime(2024, 7, 30), b"lock"),
+    ], "file_id long, folder string, file_name string, uploaded_at timestamp_ntz, content binary")
+    for batch in (first, second):
+        write_part(jobs.latest_per_month(batch), table, partition_by=["channel", "year", "month"])
+    got = {(r["month"], r["file_id"], bytes(r["content"])) for r in jobs.read_archive(spark, table).collect()}
+    assert got == {(7, 3, b"three"), (8, 2, b"two")}

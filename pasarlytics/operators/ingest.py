@@ -42,12 +42,16 @@ def _any_not_null(cols: list[str]) -> Column:
 def shopee_line_checks(lines: DataFrame, check_paid: bool = True) -> DataFrame:
     """Shopee lines with the trimmed ``order_id`` and the ``reason`` a line is dropped (null if kept).
 
-    ``check_paid=False`` skips the unpaid check, for exports without a paid-total column.
+    ``check_paid=False`` skips the unpaid check, for exports without a paid-total column;
+    lines with a boolean ``has_paid_total`` column are checked only where it is true.
     """
     reason = (F.when(F.col("order_id").isNull(), F.lit("missing_order_id"))
               .when(_any_not_null(SHOPEE_MARKERS), F.lit("cancelled")))
     if check_paid:
-        reason = reason.when(parse_money(F.col("total_pembayaran")) == 0, F.lit("unpaid"))
+        unpaid = parse_money(F.col("total_pembayaran")) == 0
+        if "has_paid_total" in lines.columns:
+            unpaid = unpaid & F.col("has_paid_total")
+        reason = reason.when(unpaid, F.lit("unpaid"))
     return lines.withColumn("order_id", _trimmed_id("no_pesanan")).withColumn("reason", reason)
 
 

@@ -36,7 +36,8 @@ def _as_shopee_lines(rows: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("alasan_pembatalan"), F.lit(None).cast("string").alias("alasan_pengembalian"),
         F.col("order_time").alias("waktu_pesanan_dibuat"), F.col("quantity").alias("jumlah"),
         F.col("unit_price").alias("harga_awal"), F.col("username").alias("username_pembeli"),
-        F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("string").alias("total_pembayaran"))
+        F.lit(None).cast("string").alias("user_id"), F.col("paid_total").alias("total_pembayaran"),
+        F.coalesce(F.col("has_paid_total"), F.lit(False)).alias("has_paid_total"))
 
 
 def _as_tiktok_lines(rows: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def file_log(files: DataFrame) -> DataFrame:
     """Per non-lock file: channel, orders surviving normalisation, status and message."""
     decoded = exports.decode_exports(files).persist()
     rows = decoded.filter(F.col("kind") == "row")
-    shopee = ingest.normalize_shopee(_as_shopee_lines(rows.filter(F.col("channel") == "Shopee")), check_paid=False)
+    shopee = ingest.normalize_shopee(_as_shopee_lines(rows.filter(F.col("channel") == "Shopee")))
     tiktok = ingest.normalize_tiktok(_as_tiktok_lines(rows.filter(F.col("channel") == "TikTok")))
     counts = (shopee.unionByName(tiktok).groupBy("source_file")
               .agg(F.count_distinct("order_id").alias("n_orders"))

@@ -28,6 +28,8 @@ COLUMN_ALIASES = {
                  "Quantity"],
     "unit_price": ["Harga Awal", "Harga Awal Produk", "SKU Unit Original Price"],
 }
+# Paid total of the whole order, repeated on each line of a Shopee export.
+PAID_TOTAL_COLUMN = "Total Pembayaran"
 # Cancel or return marker columns; a line's marker is the first non-empty of these.
 CANCEL_COLUMNS = ["Status Pembatalan/ Pengembalian", "Status Pembatalan/Pengembalian", "Alasan Pembatalan",
                   "Alasan Pengembalian", "Cancelation/Return Type"]
@@ -36,8 +38,9 @@ FOLDER_CHANNEL = {"shopee": "Shopee", "tiktok": "TikTok"}
 LOCK_PREFIX = "~$"
 
 DECODED_SCHEMA = ("kind string, file_id long, channel string, source_row long, order_id string, order_time string, "
-                  "username string, quantity string, unit_price string, cancel_marker string, readable boolean, "
-                  "has_order_id boolean, has_quantity boolean, has_unit_price boolean")
+                  "username string, quantity string, unit_price string, cancel_marker string, paid_total string, "
+                  "readable boolean, has_order_id boolean, has_quantity boolean, has_unit_price boolean, "
+                  "has_paid_total boolean")
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -116,7 +119,7 @@ def canonical_rows(file_id: int, channel: str, grid: list[list[str | None]] | No
     """(file record, data rows) of one decoded file under canonical column names."""
     if not grid:
         return {"kind": "file", "file_id": file_id, "channel": channel, "readable": False,
-                "has_order_id": False, "has_quantity": False, "has_unit_price": False}, []
+                "has_order_id": False, "has_quantity": False, "has_unit_price": False, "has_paid_total": False}, []
     header = [(h or "").strip() for h in grid[0]]
     first_pos: dict[str, int] = {}
     for i, h in enumerate(header):
@@ -124,9 +127,10 @@ def canonical_rows(file_id: int, channel: str, grid: list[list[str | None]] | No
     pick = {canon: next((first_pos[a] for a in aliases if a in first_pos), None)
             for canon, aliases in COLUMN_ALIASES.items()}
     cancel_pos = [first_pos[c] for c in CANCEL_COLUMNS if c in first_pos]
+    paid_pos = first_pos.get(PAID_TOTAL_COLUMN)
     info = {"kind": "file", "file_id": file_id, "channel": channel, "readable": True,
             "has_order_id": pick["order_id"] is not None, "has_quantity": pick["quantity"] is not None,
-            "has_unit_price": pick["unit_price"] is not None}
+            "has_unit_price": pick["unit_price"] is not None, "has_paid_total": paid_pos is not None}
     rows = []
     if pick["order_id"] is None:
         return info, rows
@@ -138,7 +142,8 @@ def canonical_rows(file_id: int, channel: str, grid: list[list[str | None]] | No
         cell = lambda i: line[i] if i is not None and i < len(line) else None
         marker = next((cell(i) for i in cancel_pos if cell(i) not in (None, "")), None)
         rows.append({"kind": "row", "file_id": file_id, "channel": channel, "source_row": n,
-                     **{c: cell(pick[c]) for c in COLUMN_ALIASES}, "cancel_marker": marker})
+                     **{c: cell(pick[c]) for c in COLUMN_ALIASES}, "cancel_marker": marker,
+                     "paid_total": cell(paid_pos), "has_paid_total": paid_pos is not None})
     return info, rows
 
 

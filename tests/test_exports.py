@@ -44,7 +44,7 @@ def test_csv_encodings_and_headers():
     assert info["has_order_id"] and info["has_quantity"] and info["has_unit_price"]
     assert rows == [{"kind": "row", "file_id": 1, "channel": "Shopee", "source_row": 1, "order_id": "240101AAA",
                      "order_time": None, "username": "josé", "quantity": "2", "unit_price": "Rp 15.000",
-                     "cancel_marker": None}]
+                     "cancel_marker": None, "paid_total": None, "has_paid_total": False}]
     latin = "Order ID,Buyer Username,Quantity\n1,jos\xe9,1\n".encode("latin-1")
     _, rows = exports.canonical_rows(2, "TikTok", exports.read_grid("b.csv", latin))
     assert rows[0]["username"] == "jos\xe9"
@@ -113,3 +113,15 @@ def test_archive_keeps_latest_upload_per_month_across_runs(spark, tmp_dir):
         write_part(jobs.latest_per_month(batch), table, partition_by=["channel", "year", "month"])
     got = {(r["month"], r["file_id"], bytes(r["content"])) for r in jobs.read_archive(spark, table).collect()}
     assert got == {(7, 3, b"three"), (8, 2, b"two")}
+
+
+def test_file_log_drops_unpaid_lines_only_when_the_file_has_paid_totals(spark):
+    with_total = (b"No. Pesanan,Waktu Pesanan Dibuat,Username (Pembeli),Jumlah,Harga Awal,Total Pembayaran\n"
+                  b"A,2024-07-05 10:00,x,1,5000,0\nB,2024-07-05 11:00,y,1,5000,Rp 5.000\n")
+    without = (b"No. Pesanan,Waktu Pesanan Dibuat,Username (Pembeli),Jumlah,Harga Awal\n"
+               b"A,2024-07-05 10:00,x,1,5000\nB,2024-07-05 11:00,y,1,5000\n")
+    files = spark.createDataFrame([(1, "shopee", "t.csv", dt.datetime(2024, 7, 5), with_total),
+                                   (2, "shopee", "n.csv", dt.datetime(2024, 7, 5), without)],
+                                  "file_id long, folder string, file_name string, uploaded_at timestamp_ntz, content binary")
+    log = {r["file_id"]: r["n_orders"] for r in file_log(files).collect()}
+    assert log == {1: 1, 2: 2}

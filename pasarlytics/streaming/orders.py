@@ -7,7 +7,7 @@ triggers, so a stopped job resumes where it left off; their sinks are written in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,9 +20,16 @@ REVENUE_SCHEMA = T.StructType([
 
 
 def first_per_order(batch: DataFrame) -> DataFrame:
-    """Within one micro-batch, the row first by (source_file, source_row) for each order_id."""
-    w = Window.partitionBy("order_id").orderBy("source_file", "source_row")
-    return batch.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
+    """Within one micro-batch, the row first by (source_file, source_row) for each order_id.
+
+    An aggregate rather than a window, so copies of one order are combined on the map
+    side even when a single order id repeats very often.
+    """
+    rest = [c for c in batch.columns if c not in ("order_id", "source_file", "source_row")]
+    first = F.min(F.struct("source_file", "source_row", *rest)).alias("f")
+    return batch.groupBy("order_id").agg(first).select(
+        "order_id", F.col("f.source_file").alias("source_file"), F.col("f.source_row").alias("source_row"),
+        *[F.col(f"f.{c}").alias(c) for c in rest])
 
 
 def order_table(spark: SparkSession, base: DataFrame | None, table_dir: str) -> DataFrame:

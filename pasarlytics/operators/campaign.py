@@ -94,6 +94,7 @@ def priority_targets(current: DataFrame, segments=("At Risk", "Loyal Customers")
 # ------------------------------------------------------------------ voucher campaign
 
 def month_bounds(month: str) -> tuple[dt.date, dt.date]:
+    """First and last calendar date of a 'yyyy-MM' month."""
     first = dt.date.fromisoformat(month + "-01")
     nxt = dt.date(first.year + (first.month == 12), first.month % 12 + 1, 1)
     return first, nxt - dt.timedelta(days=1)

@@ -33,6 +33,7 @@ def day_start(d: dt.date | str) -> Column:
 
 
 def day_after(d: dt.date | str) -> Column:
+    """Midnight starting the day after a calendar date (exclusive range end)."""
     d = dt.date.fromisoformat(d) if isinstance(d, str) else d
     return day_start(d + dt.timedelta(days=1))
 

@@ -30,23 +30,28 @@ def _migration(spark: SparkSession, data_dir: str):
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current consumer as New, Same, Upgrade or Downgrade between two cut-offs 90 days apart."""
     return _migration(spark, data_dir)[2]
 
 
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current consumer as New, Same, Upgrade or Downgrade between two cut-offs 90 days apart."""
     return campaign.transition_matrix(_migration(spark, data_dir)[2])
 
 
 def migration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and row percentages of consumers from each baseline segment to each current one."""
     return campaign.migration_counts(_migration(spark, data_dir)[2])
 
 
 def track_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumers per migration status; always the four statuses."""
     _, current, migration = _migration(spark, data_dir)
     return campaign.track_customers(migration, current)
 
 
 def priority_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumers who changed segment, with username and current recency, frequency, monetary."""
     _, current, _ = _migration(spark, data_dir)
     return campaign.priority_targets(current)
 
@@ -63,24 +68,28 @@ def _campaign(spark: SparkSession, data_dir: str, baseline_month: str, eval_mont
 
 def campaign_audience(spark: SparkSession, data_dir: str, baseline_month: str = CAMPAIGN_BASELINE_MONTH,
                       eval_month: str = CAMPAIGN_MONTH) -> DataFrame:
+    """Size, priority and checklist actions of the At Risk and Loyal Customers segments."""
     _, base, _ = _campaign(spark, data_dir, baseline_month, eval_month)
     return campaign.campaign_audience(base)
 
 
 def b2b_graduates(spark: SparkSession, data_dir: str, baseline_month: str = CAMPAIGN_BASELINE_MONTH,
                   eval_month: str = CAMPAIGN_MONTH) -> DataFrame:
+    """Baseline consumers targeted by the loyal and at-risk vouchers, and the rest."""
     _, base, ledger = _campaign(spark, data_dir, baseline_month, eval_month)
     return campaign.b2b_graduates(base, ledger)
 
 
 def campaign_cohorts(spark: SparkSession, data_dir: str, baseline_month: str = CAMPAIGN_BASELINE_MONTH,
                      eval_month: str = CAMPAIGN_MONTH) -> DataFrame:
+    """Baseline consumers whose spend through the evaluation month reaches the business threshold."""
     _, base, ledger = _campaign(spark, data_dir, baseline_month, eval_month)
     return campaign.campaign_cohorts(base, ledger)
 
 
 def retained_customers(spark: SparkSession, data_dir: str, baseline_month: str = CAMPAIGN_BASELINE_MONTH,
                        eval_month: str = CAMPAIGN_MONTH) -> DataFrame:
+    """Evaluation-month consumer buyers by cohort, with their orders and revenue in the month."""
     cohorts = campaign_cohorts(spark, data_dir, baseline_month, eval_month)
     return cohorts.filter(F.col("cohort").isin("loyal", "at_risk", "other"))
 
@@ -90,6 +99,7 @@ VOUCHER_RATES = {"loyal": LOYAL_VOUCHER_RATE, "at_risk": AT_RISK_VOUCHER_RATE}
 
 def voucher_effectiveness(spark: SparkSession, data_dir: str, baseline_month: str = CAMPAIGN_BASELINE_MONTH,
                           eval_month: str = CAMPAIGN_MONTH) -> DataFrame:
+    """Returning baseline consumers who bought in the evaluation month, with their cohort."""
     orders, base, ledger = _campaign(spark, data_dir, baseline_month, eval_month)
     cohorts = campaign.campaign_cohorts(base, ledger)
     first, last = campaign.month_bounds(eval_month)
@@ -100,9 +110,11 @@ def voucher_effectiveness(spark: SparkSession, data_dir: str, baseline_month: st
 
 def campaign_profitability(spark: SparkSession, data_dir: str, baseline_month: str = CAMPAIGN_BASELINE_MONTH,
                            eval_month: str = CAMPAIGN_MONTH, cogs_rate: float = COGS_RATE) -> DataFrame:
+    """Per cohort and in total: customers, orders, revenue, voucher cost, net revenue."""
     eff = voucher_effectiveness(spark, data_dir, baseline_month, eval_month)
     return campaign.campaign_profitability(eff, cogs_rate)
 
 
 def excluded_b2b_repeat(spark: SparkSession, data_dir: str, eval_month: str = CAMPAIGN_MONTH) -> DataFrame:
+    """Profit and margins of the voucher campaign at the given cost-of-goods rate."""
     return campaign.excluded_b2b_repeat(campaign.campaign_ledger(customer_orders(spark, data_dir), eval_month))

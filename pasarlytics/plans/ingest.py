@@ -40,26 +40,32 @@ MERGE_LOG_SCHEMA = T.StructType([
 
 
 def shopee_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw Shopee export lines of a data folder, read with the fixed text schema."""
     return read_table(spark, data_dir, "shopee_order_lines", SHOPEE_RAW_SCHEMA)
 
 
 def tiktok_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw TikTok Shop export lines of a data folder, read with the fixed text schema."""
     return read_table(spark, data_dir, "tiktok_order_lines", TIKTOK_RAW_SCHEMA)
 
 
 def whatsapp_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-kept WhatsApp order rows of a data folder, read with the fixed text schema."""
     return read_table(spark, data_dir, "whatsapp_orders", WHATSAPP_RAW_SCHEMA)
 
 
 def normalize_shopee_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One order per (file, order number) from the raw Shopee lines."""
     return ingest.normalize_shopee(shopee_lines(spark, data_dir))
 
 
 def normalize_tiktok_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One order per (file, order id) from the raw TikTok Shop lines, with per-file buyer numbers."""
     return ingest.normalize_tiktok(tiktok_lines(spark, data_dir))
 
 
 def normalize_whatsapp_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WhatsApp order rows conformed to the order table, refunds and repeats kept."""
     return ingest.normalize_whatsapp(whatsapp_rows(spark, data_dir))
 
 
@@ -144,6 +150,7 @@ def rebuild_orders_from_exports(spark: SparkSession, data_dir: str, table_dir: s
 
 
 def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before / after counts of a rebuild from the Shopee and TikTok exports."""
     exported = export_orders(spark, data_dir).persist()
     return ingest.cleaning_stats(exported, ingest.rebuild_orders(exported))
 
@@ -157,4 +164,5 @@ def reject_bad_order_lines(spark: SparkSession, data_dir: str, table_dir: str |
 
 
 def shopee_short_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short hashed Shopee customer id of every distinct buyer name in the exports."""
     return ingest.shopee_short_ids(shopee_lines(spark, data_dir))

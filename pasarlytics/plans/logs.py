@@ -21,14 +21,17 @@ FEEDBACK_SCHEMA = T.StructType([
 
 def query_activity(spark: SparkSession, data_dir: str, user: str = "staff", start: str = "2024-10-01",
                    end: str = "2024-12-31") -> DataFrame:
+    """Activity events of one app user within a date range, newest first."""
     return logs.query_activity(read_table(spark, data_dir, "activity_log"), start, end, user)
 
 
 def checklist_progress(spark: SparkSession, data_dir: str, last_n: int = 20) -> DataFrame:
+    """Latest checklist saves with their completed actions in catalogue order."""
     return logs.checklist_progress(read_table(spark, data_dir, "checklist_actions"), last_n)
 
 
 def records_dir(spark: SparkSession, data_dir: str) -> str:
+    """Location of the maintained feedback records tables for a source folder."""
     digest = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{warehouse_dir(spark)}/feedback-{digest}"
 

@@ -55,6 +55,7 @@ def decode_text(data: bytes) -> str:
 
 
 def read_csv_grid(data: bytes) -> list[list[str | None]]:
+    """Cell grid of a CSV file; empty cells are None."""
     text = decode_text(data)
     return [[c if c != "" else None for c in row] for row in csv.reader(io.StringIO(text, newline=""))]
 

@@ -28,6 +28,7 @@ ORDER_COLUMNS = [f.name for f in ORDER_SCHEMA.fields]
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named Parquet table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -49,6 +50,7 @@ def load_orders(spark: SparkSession, path: str) -> DataFrame:
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame with the given schema."""
     return spark.createDataFrame([], schema)
 
 
@@ -62,11 +64,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any Hadoop-compatible file system."""
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty if it does not exist)."""
     fs, hpath, _ = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -82,6 +86,7 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest committed version of a versioned table, or None."""
     versions = committed_versions(spark, table_dir)
     return f"{table_dir.rstrip('/')}/{versions[-1]}" if versions else None
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pasarlytics.functions.segments import SEGMENT_ACTIONS, SEGMENT_PRIORITY, segment_rank
@@ -44,19 +44,24 @@ def segment_migration(base: DataFrame, current: DataFrame) -> DataFrame:
 def transition_matrix(migration: DataFrame) -> DataFrame:
     """Counts and row percentages from each base label (or 'New Customer') to each current segment.
 
-    Zero-filled over the labels present: the label lists are tiny (at most 13 segment
-    names), so their product is formed from the two distinct lists.
+    Zero-filled over the labels present: one row per base label is pivoted over the
+    current segment names present (at most 12 names, the segment catalogue) and unpivoted
+    back, so absent pairs come out as 0.
     """
     m = migration.withColumn("base_label", F.coalesce(F.col("base_segment"), F.lit(NEW_LABEL)))
     counts = m.groupBy("base_label", "current_segment").agg(F.count(F.lit(1)).alias("customers"))
-    bases = counts.select("base_label").distinct()
-    currents = counts.select("current_segment").distinct()
-    grid = bases.crossJoin(F.broadcast(currents))
-    filled = grid.join(counts, ["base_label", "current_segment"], "left").fillna(0, ["customers"])
-    totals = counts.groupBy("base_label").agg(F.sum("customers").alias("_row"))
-    return (filled.join(F.broadcast(totals), "base_label")
-            .select("base_label", "current_segment", F.col("customers").cast("bigint"),
-                    (100.0 * F.col("customers") / F.col("_row")).alias("row_pct")))
+    currents = sorted(r[0] for r in counts.select("current_segment").distinct().collect())
+    if not currents:
+        return counts.select("base_label", "current_segment", F.col("customers").cast("bigint"),
+                             F.lit(0.0).alias("row_pct"))
+    wide = counts.groupBy("base_label").pivot("current_segment", currents).agg(F.sum("customers"))
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("current_segment"),
+                                         F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias("customers"))
+                                for c in currents])).alias("x")
+    long = wide.select("base_label", cells).select("base_label", "x.*")
+    row_total = F.sum("customers").over(Window.partitionBy("base_label"))
+    return long.select("base_label", "current_segment", "customers",
+                       (100.0 * F.col("customers") / row_total).alias("row_pct"))
 
 
 def migration_counts(migration: DataFrame) -> DataFrame:

@@ -211,12 +211,13 @@ def merge_orders(batch: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFr
 def merge_stats(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """One row: batch rows added, batch rows skipped as already stored, resulting total."""
     hits = stored_keys_in(stored, batch).withColumn("_hit", F.lit(True))
-    flagged = batch.select("order_id").join(hits, "order_id", "left")
-    counts = flagged.agg(F.count_if(F.col("_hit").isNull()).alias("added"),
-                         F.count_if(F.col("_hit").isNotNull()).alias("duplicates"))
-    total = stored.agg(F.count(F.lit(1)).alias("_stored"))
-    return (counts.crossJoin(total)
-            .select("added", "duplicates", (F.col("_stored") + F.col("added")).alias("total")))
+    flagged = (batch.select("order_id").join(hits, "order_id", "left")
+               .select(F.lit(True).alias("_batch"), F.col("_hit").isNotNull().alias("_hit")))
+    rows = flagged.unionByName(stored.select(F.lit(False).alias("_batch"), F.lit(False).alias("_hit")))
+    counts = rows.agg(F.count_if(F.col("_batch") & ~F.col("_hit")).alias("added"),
+                      F.count_if(F.col("_batch") & F.col("_hit")).alias("duplicates"),
+                      F.count_if(~F.col("_batch")).alias("_stored"))
+    return counts.select("added", "duplicates", (F.col("_stored") + F.col("added")).alias("total"))
 
 
 def rebuild_orders(normalized: DataFrame, channel_order: tuple[str, ...] = ("Shopee", "TikTok")) -> DataFrame:

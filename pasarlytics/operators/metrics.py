@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pasarlytics.operators.rfm import B2B_THRESHOLD, day_after, in_dates
+from pasarlytics.operators.rfm import B2B_THRESHOLD, day_after, day_start, in_dates
 
 DEC = "decimal(28,2)"
 
@@ -59,10 +59,10 @@ def channel_mix(orders: DataFrame, start, end, unknown_label: str = "Unknown") -
            .withColumn("channel", F.coalesce(F.col("channel"), F.lit(unknown_label)))
            .groupBy("channel")
            .agg(F.count_distinct("order_id").alias("orders"), F.sum("spend").cast(DEC).alias("revenue")))
-    total = per.agg(F.sum("orders").alias("_all"))
-    return (per.crossJoin(F.broadcast(total))
-            .select("channel", "orders", "revenue",
-                    _safe_div(100 * F.col("orders"), F.col("_all")).alias("order_share")))
+    # The share's denominator spans the aggregated rows, one per channel.
+    all_orders = F.sum("orders").over(Window.partitionBy())
+    return per.select("channel", "orders", "revenue",
+                      _safe_div(100 * F.col("orders"), all_orders).alias("order_share"))
 
 
 def repeat_rate(orders: DataFrame, start, end) -> DataFrame:
@@ -87,8 +87,7 @@ def monthly_repeat_rate(orders: DataFrame, start, end, threshold: int = B2B_THRE
     """
     end_d = dt.date.fromisoformat(end) if isinstance(end, str) else end
     last_month_end = (dt.date(end_d.year + (end_d.month == 12), end_d.month % 12 + 1, 1))
-    hist = (orders.filter(F.col("order_ts") < F.lit(dt.datetime.combine(last_month_end, dt.time()))
-                          .cast("timestamp_ntz"))
+    hist = (orders.filter(F.col("order_ts") < day_start(last_month_end))
             .withColumn("month", F.trunc(F.col("order_ts").cast("date"), "month")))
     first_seen = (hist.groupBy("user_id", "order_id").agg(F.min("month").alias("month"))
                   .groupBy("user_id", "month").agg(F.count(F.lit(1)).alias("new_orders")))

@@ -26,10 +26,15 @@ def order_rows(orders: DataFrame) -> DataFrame:
             .withColumn("spend", F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))))
 
 
+def ts_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, independent of the session and process time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def day_start(d: dt.date | str) -> Column:
     """Midnight starting a calendar date, as a zone-less timestamp literal."""
     d = dt.date.fromisoformat(d) if isinstance(d, str) else d
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    return ts_literal(dt.datetime(d.year, d.month, d.day))
 
 
 def day_after(d: dt.date | str) -> Column:
@@ -66,9 +71,16 @@ def last_non_null(value: str, *order: str) -> Column:
     return F.max(F.when(F.col(value).isNotNull(), key))["_v"]
 
 
-def snapshot_of(orders: DataFrame) -> DataFrame:
-    """One-row frame: latest order time + 1 day, the default reference point of recency."""
-    return orders.agg((F.max("order_ts") + F.expr("INTERVAL 1 DAY")).alias("snapshot"))
+def snapshot_of(orders: DataFrame) -> Column:
+    """Latest order time + 1 day, the default reference point of recency, as a literal.
+
+    One global maximum (partial per task, then merged) is the only value brought to the
+    driver; a table without orders gives a null snapshot.
+    """
+    latest = orders.agg(F.max("order_ts").alias("m")).first()["m"]
+    if latest is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return ts_literal(latest + dt.timedelta(days=1))
 
 
 def build_rfm(orders: DataFrame, snapshot: Column | None = None,
@@ -92,11 +104,7 @@ def build_rfm(orders: DataFrame, snapshot: Column | None = None,
     for name, agg in (extra_aggs or {}).items():
         aggs.append(agg.alias(name))
     per_user = orders.groupBy("user_id").agg(*aggs)
-    if snapshot is None:
-        per_user = per_user.crossJoin(F.broadcast(snapshot_of(orders)))
-        snap = F.col("snapshot")
-    else:
-        snap = snapshot
+    snap = snapshot_of(orders) if snapshot is None else snapshot
     out = (per_user
            .withColumn("recency", whole_days(snap, F.col("last_order_ts")))
            .withColumn("is_b2b", F.col("monetary") >= F.lit(threshold)))

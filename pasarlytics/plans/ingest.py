@@ -113,7 +113,8 @@ def ingest_upload_batch(spark: SparkSession, data_dir: str, table_dir: str | Non
     table_dir = table_dir or order_table_dir(spark, data_dir)
     stored = current_orders(spark, data_dir, table_dir)
     batch = upload_batch(spark, data_dir).persist()
-    stats = ingest.merge_stats(batch, stored).crossJoin(null_id_count(spark, data_dir)).first()
+    stats = {**ingest.merge_stats(batch, stored).first().asDict(),
+             **null_id_count(spark, data_dir).first().asDict()}
     if stats["added"] > 0:
         _, inserted = ingest.merge_orders(batch, stored)
         write_part(inserted, table_dir)

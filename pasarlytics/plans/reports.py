@@ -137,8 +137,7 @@ def rfm_direct_scores(spark: SparkSession, data_dir: str, min_buyers: int = 10)
         F.max(F.struct("order_ts", "order_id"))["order_id"].alias("last_order_id"),
         rfm.last_non_null("user_id", "order_ts", "order_id").alias("user_id"),
         rfm.last_non_null("channel", "order_ts", "order_id").alias("last_channel"))
-    per = (per.crossJoin(F.broadcast(rfm.snapshot_of(o)))
-           .withColumn("recency", rfm.whole_days(F.col("snapshot"), F.col("last_order_ts")))
+    per = (per.withColumn("recency", rfm.whole_days(rfm.snapshot_of(o), F.col("last_order_ts")))
            .filter(F.col("monetary") > 0))
     for score, col in (("r", "recency"), ("f", "frequency"), ("m", "monetary")):
         per = unique_rank(per, [F.col(col).asc(), F.col("username").asc()], rank_col="_rank", count_col="_n")

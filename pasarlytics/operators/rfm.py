@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,6 +114,33 @@ def build_rfm(orders: DataFrame, snapshot: Column | None = None,
     return out.select(*cols)
 
 
+def rank_buckets(df: DataFrame, key: str, specs: list[tuple[str, str, Column]],
+                 count_col: str | None = None) -> DataFrame:
+    """Add one quintile bucket column per ``(name, value column, sort order)`` spec.
+
+    Each bucket comes from a unique rank over ``(order, key)``; the rankings run
+    concurrently on narrow (key, value) frames and are joined back on ``key``.
+    ``count_col``, if given, receives the number of ranked rows. The input is persisted
+    once, since the three rankings and the join back all read it.
+    """
+    df = df.persist()
+
+    def bucket_of(i_spec):
+        i, (name, col, order) = i_spec
+        ranked = unique_rank(df.select(key, col), [order, F.col(key).asc()], rank_col="_rank", count_col="_n")
+        cols = [key, quintile_bucket(F.col("_rank"), F.col("_n")).alias(name)]
+        if count_col and i == 0:
+            cols.append(F.col("_n").alias(count_col))
+        return ranked.select(*cols)
+
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        parts = list(pool.map(bucket_of, enumerate(specs)))
+    out = df
+    for part in parts:
+        out = out.join(part, key)
+    return out
+
+
 def score_quintiles(customers: DataFrame, key: str = "user_id") -> DataFrame:
     """Add r_score, f_score, m_score (1-5), fm_score and segment to an RFM table.
 
@@ -120,12 +148,9 @@ def score_quintiles(customers: DataFrame, key: str = "user_id") -> DataFrame:
     frequency and monetary ascending. A rank becomes a score by cutting 1..n into five
     equal intervals.
     """
-    out = customers
-    specs = [("r_score", F.col("recency").desc()), ("f_score", F.col("frequency").asc()),
-             ("m_score", F.col("monetary").asc())]
-    for score, order in specs:
-        out = unique_rank(out, [order, F.col(key).asc()], rank_col="_rank", count_col="_n")
-        out = out.withColumn(score, quintile_bucket(F.col("_rank"), F.col("_n"))).drop("_rank", "_n")
+    out = rank_buckets(customers, key, [("r_score", "recency", F.col("recency").desc()),
+                                        ("f_score", "frequency", F.col("frequency").asc()),
+                                        ("m_score", "monetary", F.col("monetary").asc())])
     out = out.withColumn("fm_score", (F.col("f_score") + F.col("m_score")) / F.lit(2.0))
     return out.withColumn("segment", segment_label(F.col("r_score"), F.col("fm_score")))
 

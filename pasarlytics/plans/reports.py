@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pasarlytics.operators import b2b, metrics, rfm
-from pasarlytics.operators.ranking import quintile_bucket, unique_rank
 from pasarlytics.functions.segments import segment_label
 from pasarlytics.plans.params import REPORT_END, REPORT_START
 from pasarlytics.sources.tables import load_orders as _load, table_path
@@ -139,11 +138,9 @@ def rfm_direct_scores(spark: SparkSession, data_dir: str, min_buyers: int = 10)
         rfm.last_non_null("channel", "order_ts", "order_id").alias("last_channel"))
     per = (per.withColumn("recency", rfm.whole_days(rfm.snapshot_of(o), F.col("last_order_ts")))
            .filter(F.col("monetary") > 0))
-    for score, col in (("r", "recency"), ("f", "frequency"), ("m", "monetary")):
-        per = unique_rank(per, [F.col(col).asc(), F.col("username").asc()], rank_col="_rank", count_col="_n")
-        per = per.withColumn(f"{score}_bucket", quintile_bucket(F.col("_rank"), F.col("_n"))).drop("_rank")
-        if score != "m":
-            per = per.drop("_n")
+    per = rfm.rank_buckets(per, "username", [("r_bucket", "recency", F.col("recency").asc()),
+                                             ("f_bucket", "frequency", F.col("frequency").asc()),
+                                             ("m_bucket", "monetary", F.col("monetary").asc())], count_col="_n")
     per = per.filter(F.col("_n") >= min_buyers)
     per = (per.withColumn("r_score", (6 - F.col("r_bucket")).cast("int"))
            .withColumn("f_score", F.col("f_bucket")).withColumn("m_score", F.col("m_bucket")))

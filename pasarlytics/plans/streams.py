@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pasarlytics.plans.ingest import WHATSAPP_RAW_SCHEMA
 from pasarlytics.session import checkpoint_dir, warehouse_dir

@@ -5,7 +5,6 @@ import io
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from pasarlytics.operators import b2b, metrics, rfm
 from pasarlytics.plans import reports

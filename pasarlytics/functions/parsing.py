@@ -42,7 +42,13 @@ def parse_decimal(col: Column, precision: int = 18, scale: int = 2) -> Column:
 
 
 def parse_time(col: Column, formats: tuple[str, ...]) -> Column:
-    """Zone-less timestamp from text, trying each layout in turn; null if none fits."""
+    """Zone-less timestamp from text, trying each layout in turn; null if none fits.
+
+    ``try_to_timestamp`` only decides whether the text fits a layout; the value itself is
+    built by ``to_timestamp_ntz``, so the wall-clock time is kept exactly whatever the
+    session time zone (no daylight-saving shifts).
+    """
     s = strip_ws(col)
-    parsed = [F.try_to_timestamp(s, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    parsed = [F.when(F.try_to_timestamp(s, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(s, F.lit(fmt)))
+              for fmt in formats]
+    return F.coalesce(*parsed)

@@ -25,8 +25,9 @@ def _migration(spark: SparkSession, data_dir: str):
     orders = customer_orders(spark, data_dir)
     base_day, cur_day = migration_cutoffs(orders)
     base = campaign.segments_at(orders, base_day)
-    current = campaign.segments_at(orders, cur_day)
-    return orders, current, campaign.segment_migration(base, current)
+    # current segments feed both the migration and the per-customer details, so keep them
+    current = campaign.segments_at(orders, cur_day).persist()
+    return orders, current, campaign.segment_migration(base, current).persist()
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def voucher_effectiveness(spark: SparkSession, data_dir: str, baseline_month: st
                           eval_month: str = CAMPAIGN_MONTH) -> DataFrame:
     """Returning baseline consumers who bought in the evaluation month, with their cohort."""
     orders, base, ledger = _campaign(spark, data_dir, baseline_month, eval_month)
-    cohorts = campaign.campaign_cohorts(base, ledger)
+    # cohorts feed both the per-cohort totals and the distinct-order count
+    cohorts = campaign.campaign_cohorts(base, ledger).persist()
     first, last = campaign.month_bounds(eval_month)
     month_orders = (orders.filter(rfm.in_dates(F.col("order_ts"), first, last))
                     .select("user_id", "order_id").distinct())

@@ -31,60 +31,60 @@ def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the stored order table that have an order time, unchanged (repeats and nulls kept)."""
+    """Size and time span of the stored order table: rows, first and last date, customers."""
     return metrics.dataset_summary(stored_orders(spark, data_dir))
 
 
 def channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size and time span of the stored order table: rows, first and last date, customers."""
+    """Rows (not distinct orders) per channel of the stored order table."""
     return metrics.channel_counts(stored_orders(spark, data_dir))
 
 
 def filter_orders(spark: SparkSession, data_dir: str, channel: str = "Shopee", pattern: str = "manis",
                   start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
-    """Rows (not distinct orders) per channel of the stored order table."""
+    """Stored orders of one channel whose username matches a case-insensitive pattern, in a date range."""
     return metrics.filter_orders(stored_orders(spark, data_dir), channel, pattern, start, end)
 
 
 # ------------------------------------------------------------------ sales
 
 def sales_kpis(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
-    """Stored orders of one channel whose username matches a case-insensitive pattern, in a date range."""
+    """Headline figures of a date range: rows, customers, revenue, mean order value, consumer / business split."""
     return metrics.sales_kpis(customer_orders(spark, data_dir), start, end)
 
 
 def monthly_channel_revenue(spark: SparkSession, data_dir: str, start: str = REPORT_START,
                             end: str = REPORT_END) -> DataFrame:
-    """Headline figures of a date range: rows, customers, revenue, mean order value, consumer / business split."""
+    """Spend per calendar month and channel over a date range."""
     return metrics.monthly_channel_revenue(customer_orders(spark, data_dir), start, end)
 
 
 def channel_mix(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
-    """Spend per calendar month and channel over a date range."""
+    """Distinct orders, spend and share of orders per channel over a date range."""
     return metrics.channel_mix(customer_orders(spark, data_dir), start, end)
 
 
 def repeat_rate(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
-    """Distinct orders, spend and share of orders per channel over a date range."""
+    """Share of a range's buyers with two or more orders in all history up to the range end."""
     return metrics.repeat_rate(customer_orders(spark, data_dir), start, end)
 
 
 def monthly_repeat_rate(spark: SparkSession, data_dir: str, start: str = REPORT_START,
                         end: str = REPORT_END) -> DataFrame:
-    """Share of a range's buyers with two or more orders in all history up to the range end."""
+    """Per month of a range: buyers, new and repeat buyers (consumer / business) and repeat rate."""
     return metrics.monthly_repeat_rate(customer_orders(spark, data_dir), start, end)
 
 
 def repeat_revenue_contribution(spark: SparkSession, data_dir: str, start: str = REPORT_START,
                                 end: str = REPORT_END) -> DataFrame:
-    """Per month of a range: buyers, new and repeat buyers (consumer / business) and repeat rate."""
+    """Customers and revenue of one-time versus repeat buyers within a range, with a total."""
     return metrics.repeat_revenue_contribution(customer_orders(spark, data_dir), start, end)
 
 
 # ------------------------------------------------------------------ customers
 
 def build_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and revenue of one-time versus repeat buyers within a range, with a total."""
+    """Per customer over all history: recency, frequency, monetary, latest-order details, business flag."""
     return rfm.build_rfm(customer_orders(spark, data_dir))
 
 
@@ -154,37 +154,37 @@ def rfm_direct_scores(spark: SparkSession, data_dir: str, min_buyers: int = 10)
 # ------------------------------------------------------------------ business accounts
 
 def b2b_profile(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
-    """Per customer over all history: recency, frequency, monetary, latest-order details, business flag."""
+    """Business accounts by in-range spend: count and total, mean, largest and smallest spend."""
     return b2b.b2b_profile(customer_orders(spark, data_dir), start, end)
 
 
 def b2b_by_channel(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
-    """Customer RFM rows whose username matches a case-insensitive pattern."""
+    """Business accounts by in-range spend, grouped by each account's last channel, whole rupiah."""
     return b2b.b2b_by_channel(customer_orders(spark, data_dir), start, end)
 
 
 def b2b_active_accounts(spark: SparkSession, data_dir: str, start: str = REPORT_START,
                         end: str = REPORT_END) -> DataFrame:
-    """Per consumer: r / f / m scores 1-5 by rank quintiles, fm score and segment name."""
+    """Business accounts active in a range with in-range RFM and new / existing type."""
     return b2b.b2b_active_accounts(customer_orders(spark, data_dir), start, end)
 
 
 def b2b_type_summary(spark: SparkSession, data_dir: str, start: str = REPORT_START,
                      end: str = REPORT_END) -> DataFrame:
-    """Customers and mean R, F, M per consumer quintile segment, plus one business-account row."""
+    """Existing, new and total active business accounts: counts, repeat, orders, revenue, means."""
     return b2b.b2b_type_summary(b2b.b2b_active_accounts(customer_orders(spark, data_dir), start, end))
 
 
 def b2b_roster(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
-    """Business accounts by in-range spend: count and total, mean, largest and smallest spend."""
+    """Every account at the business threshold by the range end, with all-history RFM and activity."""
     return b2b.b2b_roster(customer_orders(spark, data_dir), start, end)
 
 
 def b2b_coverage(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
-    """Business accounts by in-range spend, grouped by each account's last channel, whole rupiah."""
+    """Ever, active and inactive business accounts with mean recency, frequency and monetary."""
     return b2b.b2b_coverage(b2b.b2b_roster(customer_orders(spark, data_dir), start, end))
 
 
 def b2b_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business accounts active in a range with in-range RFM and new / existing type."""
+    """Accounts whose all-history spend reaches the threshold, counted by month of first purchase."""
     return b2b.b2b_acquisition(customer_orders(spark, data_dir))

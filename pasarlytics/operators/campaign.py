@@ -178,7 +178,8 @@ def voucher_effectiveness(cohorts: DataFrame, month_orders: DataFrame, rates: di
                    F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
                    F.coalesce(F.col("revenue"), F.lit(0)).cast(DEC).alias("revenue"),
                    (F.coalesce(F.col("revenue"), F.lit(0)).cast("double") * F.col("_rate")).alias("discount")))
-    out = out.filter(F.col("cohort").isin(*fixed) | (F.col("customers") > 0))
+    # at most five rows, read again for the total row
+    out = out.filter(F.col("cohort").isin(*fixed) | (F.col("customers") > 0)).persist()
     total = out.agg(F.lit("total").alias("cohort"), F.lit(99).alias("_pos"), F.sum("customers").alias("customers"),
                     F.sum("orders").alias("orders"), F.sum("revenue").cast(DEC).alias("revenue"),
                     F.sum("discount").alias("discount"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,13 @@ def migration_cutoffs(orders: DataFrame, lookback_days: int = MIGRATION_LOOKBACK
 def _migration(spark: SparkSession, data_dir: str):
     orders = customer_orders(spark, data_dir)
     base_day, cur_day = migration_cutoffs(orders)
-    base = campaign.segments_at(orders, base_day)
+    # the two cut-offs are independent fits; their eager steps (snapshot, rank checkpoints) overlap
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        base_job = pool.submit(campaign.segments_at, orders, base_day)
+        current_job = pool.submit(campaign.segments_at, orders, cur_day)
+        base, current = base_job.result(), current_job.result()
     # current segments feed both the migration and the per-customer details, so keep them
-    current = campaign.segments_at(orders, cur_day).persist()
+    current = current.persist()
     return orders, current, campaign.segment_migration(base, current).persist()
 
 

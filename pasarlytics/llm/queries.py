@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pasarlytics.llm.bpe import decode_ids, encode_texts
 from pasarlytics.llm.outliers import judge_texts
+from pasarlytics.llm.packing import pack_documents
+from pasarlytics.llm.simple8b import read_token_files, write_token_files
+from pasarlytics.session import scratch_path
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,3 +24,30 @@ def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_texts(documents(spark, sf_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "distance")
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pieces of all documents in sequences of at most 2048 tokens, with a checksum of each piece's ids."""
+    pieces = pack_documents(documents(spark, sf_dir), tokenizer_file("byte_bpe_50k.json"), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def encoded_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    decoded = decode_ids(encode_texts(documents(spark, sf_dir), tokenizer), tokenizer)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents' token ids to files, read them back and return each document's place and checksum."""
+    path = scratch_path(spark, "token-ids")
+    write_token_files(documents(spark, sf_dir), tokenizer_file("word_bpe_49k.json"), 2, path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

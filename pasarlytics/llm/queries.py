@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pasarlytics.llm.bpe import decode_ids, encode_texts
+from pasarlytics.llm.licenses import find_licenses
 from pasarlytics.llm.outliers import judge_texts
 from pasarlytics.llm.packing import pack_documents
+from pasarlytics.llm.permutation_index import nearest
+from pasarlytics.llm.simhash import near_duplicates
 from pasarlytics.llm.simple8b import read_token_files, write_token_files
 from pasarlytics.session import scratch_path
 
@@ -51,3 +54,19 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-ids")
     write_token_files(documents(spark, sf_dir), tokenizer_file("word_bpe_49k.json"), 2, path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licenses named or granted in every document."""
+    return find_licenses(documents(spark, sf_dir))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings to each hundredth one."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in few bits."""
+    return near_duplicates(documents(spark, sf_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pasarlytics.llm.bpe import decode_ids, encode_texts
+from pasarlytics.llm.context_tree import score_texts
 from pasarlytics.llm.licenses import find_licenses
 from pasarlytics.llm.outliers import judge_texts
 from pasarlytics.llm.packing import pack_documents
@@ -70,3 +71,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in few bits."""
     return near_duplicates(documents(spark, sf_dir))
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under models that every seventh, by a hash of its id, is held out from."""
+    return score_texts(documents(spark, sf_dir), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)

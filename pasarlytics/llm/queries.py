@@ -12,10 +12,12 @@ from pasarlytics.llm.context_tree import score_texts
 from pasarlytics.llm.licenses import find_licenses
 from pasarlytics.llm.outliers import judge_texts
 from pasarlytics.llm.packing import pack_documents
+from pasarlytics.llm.passages import shared_passages
 from pasarlytics.llm.permutation_index import nearest
+from pasarlytics.llm.rollup import commit_batch, count_tokens, read_totals, signed_totals
 from pasarlytics.llm.simhash import near_duplicates
 from pasarlytics.llm.simple8b import read_token_files, write_token_files
-from pasarlytics.session import scratch_path
+from pasarlytics.session import checkpoint_dir, scratch_path
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,3 +78,19 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of every document under models that every seventh, by a hash of its id, is held out from."""
     return score_texts(documents(spark, sf_dir), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return shared_passages(documents(spark, sf_dir))
+
+
+def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens by source and language: all documents are added, then those labelled toxic are withdrawn."""
+    checkpoint_dir(spark)
+    counts = count_tokens(documents(spark, sf_dir), tokenizer_file("byte_bpe_50k.json"), "byte_bpe_50k").checkpoint()
+    toxic = spark.read.parquet(f"{sf_dir}/labels.parquet").where("toxic = 1").select("doc_id").distinct()
+    table = scratch_path(spark, "token-totals")
+    commit_batch(signed_totals(inserted=counts), table, "added")
+    commit_batch(signed_totals(deleted=counts.join(toxic, "doc_id", "left_semi")), table, "withdrawn")
+    return read_totals(spark, table)

@@ -17,7 +17,7 @@ DEPTH = 4
 """Most bytes of context. A gram is that many bytes and the one they predict."""
 END = 0xFF
 """Byte that ends every text; UTF-8 never holds it."""
-GROUP_BYTES = 48 << 20
+GROUP_BYTES = 24 << 20
 """Text that one task scores; it is given only the counts of words and grams that this text holds."""
 
 

@@ -7,19 +7,32 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from pasarlytics.plans.ingest import WHATSAPP_RAW_SCHEMA
-from pasarlytics.session import checkpoint_dir, warehouse_dir
-from pasarlytics.sources.tables import ORDER_SCHEMA, load_orders, read_current, table_path
+from pasarlytics.session import warehouse_dir
+from pasarlytics.sources.tables import ORDER_SCHEMA, read_current, read_table, table_path
 from pasarlytics.streaming import orders as streaming
 
 
+FILES_PER_BATCH = 1000
+
+
 def _digest(data_dir: str) -> str:
     return hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def progress_dir(table_dir: str) -> str:
+    """Where a stream keeps its progress: beside the table it writes, so that any later session resumes."""
+    return table_dir.rstrip("/") + "-progress"
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """A table's Parquet file(s) in ``data_dir`` read as a file stream with a fixed schema."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(data_dir))
+    """A table read as a stream with a fixed schema, be it one Parquet file or a folder of them.
+
+    A stream takes a plain path for a folder only. As a pattern, which the last letter in brackets
+    makes it, the same path may be either.
+    """
+    path = table_path(data_dir, name)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
 def streaming_append_orders(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -28,17 +41,16 @@ def streaming_append_orders(spark: SparkSession, data_dir: str, table_dir: str |
     The order table is the stored table of ``data_dir`` plus the parts the stream commits.
     """
     table_dir = table_dir or f"{warehouse_dir(spark)}/stream-orders-{_digest(data_dir)}"
-    ckpt = f"{checkpoint_dir(spark).rstrip('/')}/stream-orders-{_digest(data_dir)}"
-    base = load_orders(spark, table_path(data_dir, "merged_orders"))
+    base = read_table(spark, data_dir, "merged_orders", ORDER_SCHEMA)
     rows = table_stream(spark, data_dir, "whatsapp_orders", WHATSAPP_RAW_SCHEMA)
-    streaming.append_new_orders(spark, rows, table_dir, ckpt, base)
+    streaming.append_new_orders(spark, rows, table_dir, progress_dir(table_dir), base)
     return streaming.order_table(spark, base, table_dir)
 
 
 def streaming_monthly_channel_revenue(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Running spend per month and channel while the order table is read as a stream."""
     table_dir = table_dir or f"{warehouse_dir(spark)}/stream-revenue-{_digest(data_dir)}"
-    ckpt = f"{checkpoint_dir(spark).rstrip('/')}/stream-revenue-{_digest(data_dir)}"
     orders = table_stream(spark, data_dir, "merged_orders", ORDER_SCHEMA)
-    streaming.running_month_revenue(spark, orders, table_dir, ckpt)
-    return read_current(spark, table_dir, streaming.REVENUE_SCHEMA)
+    streaming.running_month_revenue(spark, orders, table_dir, progress_dir(table_dir))
+    current = read_current(spark, table_dir, streaming.REVENUE_SCHEMA)
+    return spark.createDataFrame([], streaming.REVENUE_SCHEMA) if current is None else current

@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from pasarlytics.operators import ingest
 from pasarlytics.sources.tables import ORDER_COLUMNS, ORDER_SCHEMA, read_current, read_parts, write_part, write_version
 
+PART_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("source_row", T.LongType()),
+                            *ORDER_SCHEMA.fields])
 REVENUE_SCHEMA = T.StructType([
     T.StructField("month", T.StringType()), T.StructField("channel", T.StringType()),
     T.StructField("revenue", T.DecimalType(28, 2))])
@@ -33,27 +35,29 @@ def first_per_order(batch: DataFrame) -> DataFrame:
 
 
 def order_table(spark: SparkSession, base: DataFrame | None, table_dir: str) -> DataFrame:
-    """A stored base table plus the committed append parts written by the stream."""
-    parts = read_parts(spark, table_dir, ORDER_SCHEMA)
-    if base is None:
-        return parts if parts is not None else spark.createDataFrame([], ORDER_SCHEMA)
-    return base.select(*ORDER_COLUMNS) if parts is None else base.select(*ORDER_COLUMNS).unionByName(parts)
+    """A stored base table plus, for each streamed order, its first row by (source_file, source_row).
+
+    Parts keep where a row came from, so neither the order of files nor the split into batches
+    decides which row stands for an order. Rows without an order time are left out.
+    """
+    parts = read_parts(spark, table_dir, PART_SCHEMA)
+    streamed = spark.createDataFrame([], ORDER_SCHEMA) if parts is None else first_per_order(parts).select(*ORDER_COLUMNS)
+    whole = streamed if base is None else base.select(*ORDER_COLUMNS).unionByName(streamed)
+    return whole.filter(F.col("order_ts").isNotNull())
 
 
 def append_new_orders(spark: SparkSession, rows_stream: DataFrame, table_dir: str, checkpoint: str,
                       base: DataFrame | None = None) -> None:
-    """Append normalised WhatsApp rows whose order_id is not in the order table yet.
+    """Append normalised WhatsApp rows whose order_id is not in the base table.
 
-    The order table is ``base`` plus the parts this stream has committed. Each micro-batch
-    is checked against the table as it is when the batch runs and writes its new orders as
-    one part, so a batch replayed after a failure finds its rows stored and writes nothing.
-    Micro-batches arrive in file order; within one, the first row of an order wins.
+    Each micro-batch writes the first row of each new order as one part. `order_table` settles
+    which part's row counts, so a batch replayed after a failure changes nothing.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        candidates = first_per_order(ingest.normalize_whatsapp(batch, keep_row=True)).select(*ORDER_COLUMNS)
-        stored = order_table(spark, base, table_dir)
-        inserted = candidates.join(ingest.stored_keys_in(stored, candidates), "order_id", "left_anti") \
-            .select(*ORDER_COLUMNS).persist()
+        inserted = first_per_order(ingest.normalize_whatsapp(batch, keep_row=True))
+        if base is not None:
+            inserted = inserted.join(ingest.stored_keys_in(base, inserted), "order_id", "left_anti")
+        inserted = inserted.select(*PART_SCHEMA.names).persist()
         if not inserted.isEmpty():
             write_part(inserted, table_dir)
         inserted.unpersist()

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from pasarlytics.plans import streams
 from pasarlytics.plans.ingest import WHATSAPP_RAW_SCHEMA
 from pasarlytics.sources.tables import ORDER_SCHEMA, read_current
 from pasarlytics.streaming import orders as streaming
@@ -66,3 +67,13 @@ def test_running_month_revenue_accepts_late_rows(spark, tmp_dir):
     got = {(r["month"], r["channel"]): int(r["revenue"])
            for r in read_current(spark, table, streaming.REVENUE_SCHEMA).collect()}
     assert got == {("2024-09", "Shopee"): 105, ("2024-01", "Shopee"): 7}
+
+
+def test_table_streams_alike_from_one_file_and_from_a_folder(spark, sf0001, tmp_dir):
+    folder = os.path.join(tmp_dir, "data")
+    for name in ("merged_orders", "whatsapp_orders"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(5).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streams.streaming_append_orders, streams.streaming_monthly_channel_revenue):
+        one = job(spark, sf0001, f"{tmp_dir}/one-{job.__name__}")
+        many = job(spark, folder, f"{tmp_dir}/many-{job.__name__}")
+        assert one.count() and sorted(map(str, one.collect())) == sorted(map(str, many.collect()))

@@ -23,8 +23,6 @@ SHOPEE_MARKERS = ["status_pembatalan_pengembalian", "alasan_pembatalan", "alasan
 TIKTOK_MARKERS = ["cancelation_return_type"]
 # Stand-in for a missing part of a TikTok buyer identity (username, province, city).
 MISSING_IDENTITY = "KOSONG"
-# Largest number of batch order ids broadcast when checking them against the stored table.
-MAX_BROADCAST_KEYS = 5_000_000
 
 
 def _trimmed_id(col: str) -> Column:
@@ -184,28 +182,20 @@ def shopee_short_ids(shopee_lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ merge
 
 def stored_keys_in(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Distinct stored order ids that also occur in the batch.
-
-    The stored table can be far larger than a batch, so the batch's distinct ids are
-    broadcast to the scan of the stored table when their count is below a limit; the
-    stored table is then never shuffled. Above the limit both sides are shuffled.
-    """
-    batch_ids = batch.select("order_id").distinct()
-    if batch_ids.count() <= MAX_BROADCAST_KEYS:
-        batch_ids = F.broadcast(batch_ids)
-    return stored.select("order_id").join(batch_ids, "order_id", "left_semi").distinct()
+    """Distinct stored order ids that also occur in the batch; rows without an order time count too."""
+    return stored.select("order_id").join(batch.select("order_id"), "order_id", "left_semi").distinct()
 
 
 def merge_orders(batch: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Insert batch orders whose order_id is not stored; stored rows win and stay unchanged.
 
-    Returns (merged table, inserted rows). Batch rows repeating each other are all
-    inserted; merging the same batch again inserts nothing.
+    Returns (merged table, inserted rows). ``stored`` is the whole stored table: rows without an
+    order time keep their ids from being inserted again, but do not appear in the merged table.
+    Batch rows repeating each other are all inserted; merging the same batch again inserts nothing.
     """
     batch = batch.select(*ORDER_COLUMNS)
-    hits = stored_keys_in(stored, batch)
-    inserted = batch.join(hits, "order_id", "left_anti").select(*ORDER_COLUMNS)
-    return stored.select(*ORDER_COLUMNS).unionByName(inserted), inserted
+    inserted = batch.join(stored_keys_in(stored, batch), "order_id", "left_anti").select(*ORDER_COLUMNS)
+    return stored.filter(F.col("order_ts").isNotNull()).select(*ORDER_COLUMNS).unionByName(inserted), inserted
 
 
 def merge_stats(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -213,7 +203,8 @@ def merge_stats(batch: DataFrame, stored: DataFrame) -> DataFrame:
     hits = stored_keys_in(stored, batch).withColumn("_hit", F.lit(True))
     flagged = (batch.select("order_id").join(hits, "order_id", "left")
                .select(F.lit(True).alias("_batch"), F.col("_hit").isNotNull().alias("_hit")))
-    rows = flagged.unionByName(stored.select(F.lit(False).alias("_batch"), F.lit(False).alias("_hit")))
+    timed = stored.filter(F.col("order_ts").isNotNull())
+    rows = flagged.unionByName(timed.select(F.lit(False).alias("_batch"), F.lit(False).alias("_hit")))
     counts = rows.agg(F.count_if(F.col("_batch") & ~F.col("_hit")).alias("added"),
                       F.count_if(F.col("_batch") & F.col("_hit")).alias("duplicates"),
                       F.count_if(~F.col("_batch")).alias("_stored"))

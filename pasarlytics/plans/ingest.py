@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from pasarlytics.operators import ingest
 from pasarlytics.session import warehouse_dir
-from pasarlytics.sources.tables import (ORDER_SCHEMA, append_rows, load_orders, read_current, read_parts,
-                                        read_table, table_path, write_part, write_version)
+from pasarlytics.sources.tables import (ORDER_SCHEMA, append_rows, read_current, read_parts,
+                                        read_table, write_part, write_version)
 
 
 def _text_schema(names: list[str]) -> T.StructType:
@@ -97,9 +97,15 @@ def order_table_dir(spark: SparkSession, data_dir: str) -> str:
 
 def current_orders(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
     """The maintained order table: the stored table of ``data_dir`` plus every committed append part."""
-    stored = load_orders(spark, table_path(data_dir, "merged_orders"))
+    stored = stored_rows(spark, data_dir, table_dir)
+    return stored.filter(F.col("order_ts").isNotNull())
+
+
+def stored_rows(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """The maintained order table with its rows that lack an order time: their ids are taken too."""
+    stored = read_table(spark, data_dir, "merged_orders", ORDER_SCHEMA)
     parts = read_parts(spark, table_dir, ORDER_SCHEMA)
-    return stored if parts is None else stored.unionByName(parts.filter(F.col("order_ts").isNotNull()))
+    return stored if parts is None else stored.unionByName(parts)
 
 
 def ingest_upload_batch(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -111,7 +117,7 @@ def ingest_upload_batch(spark: SparkSession, data_dir: str, table_dir: str | Non
     input) finds every batch order id stored and writes nothing.
     """
     table_dir = table_dir or order_table_dir(spark, data_dir)
-    stored = current_orders(spark, data_dir, table_dir)
+    stored = stored_rows(spark, data_dir, table_dir)
     batch = upload_batch(spark, data_dir).persist()
     stats = {**ingest.merge_stats(batch, stored).first().asDict(),
              **null_id_count(spark, data_dir).first().asDict()}
@@ -133,7 +139,7 @@ def merge_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows added, rows skipped as already stored, and the resulting total, for the batch."""
-    stored = load_orders(spark, table_path(data_dir, "merged_orders"))
+    stored = read_table(spark, data_dir, "merged_orders", ORDER_SCHEMA)
     return ingest.merge_stats(upload_batch(spark, data_dir).persist(), stored)
 
 

@@ -3,6 +3,8 @@
 All export lines, names and order numbers below are made up for the tests.
 """
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from pasarlytics.operators import ingest
@@ -71,7 +73,6 @@ def test_whatsapp_keeps_refunds_and_repeats(spark):
 
 
 def _orders(spark, rows):
-    import datetime as dt
     return spark.createDataFrame([(o, dt.datetime(2024, 7, 1), "u", "U1", 1000, ch) for o, ch in rows],
                                  "order_id string, order_ts timestamp_ntz, username string, user_id string, "
                                  "amount int, channel string").select(
@@ -95,7 +96,6 @@ def test_rebuild_last_file_wins(spark):
         [("s2.xlsx", "A", "Shopee", 1), ("s1.xlsx", "A", "Shopee", 2), ("t1.xlsx", "A", "TikTok", 3),
          ("s1.xlsx", "B", "Shopee", 4), ("s9.xlsx", "B", "Shopee", 5)],
         "source_file string, order_id string, channel string, amount int")
-    import datetime as dt
     rows = rows.select("source_file", "order_id", F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("order_ts"),
                        F.lit("u").alias("username"), F.lit("U").alias("user_id"),
                        F.col("amount").cast("decimal(18,2)").alias("amount"), "channel")
@@ -125,3 +125,14 @@ def test_upload_job_appends_only_new_orders_and_is_rerunnable(spark, data_root,
     second = jobs.ingest_upload_batch(spark, data_dir, table_dir=table)
     assert second.count() == n_first
     assert len(committed_parts(spark, table)) == 1
+
+
+def test_stored_ids_without_a_time_are_not_inserted_again(spark):
+    schema = "order_id string, order_ts timestamp_ntz, username string, user_id string, amount decimal(18,2), channel string"
+    time = dt.datetime(2024, 5, 1)
+    stored = spark.createDataFrame([("A", None, "x", "1", None, "WhatsApp"), ("B", time, "y", "2", None, "WhatsApp")], schema)
+    batch = spark.createDataFrame([(i, time, "x", "1", None, "WhatsApp") for i in "ABCC"], schema)
+    merged, inserted = ingest.merge_orders(batch, stored)
+    assert sorted(r.order_id for r in merged.collect()) == ["B", "C", "C"]
+    assert [r.order_id for r in inserted.collect()] == ["C", "C"]
+    assert ingest.merge_stats(batch, stored).first() == (2, 2, 3)

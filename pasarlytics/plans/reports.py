@@ -133,9 +133,9 @@ def rfm_direct_scores(spark: SparkSession, data_dir: str, min_buyers: int = 10)
     per = o.groupBy("username").agg(
         F.max("order_ts").alias("last_order_ts"), F.count_distinct("order_id").alias("frequency"),
         F.sum("spend").alias("monetary"),
-        F.max(F.struct("order_ts", "order_id"))["order_id"].alias("last_order_id"),
-        rfm.last_non_null("user_id", "order_ts", "order_id").alias("user_id"),
-        rfm.last_non_null("channel", "order_ts", "order_id").alias("last_channel"))
+        F.max(F.struct("order_ts", "order_id", "user_id", "channel")).alias("last"))
+    per = per.select("*", F.col("last.order_id").alias("last_order_id"), F.col("last.user_id").alias("user_id"),
+                     F.col("last.channel").alias("last_channel")).drop("last")
     per = (per.withColumn("recency", rfm.whole_days(rfm.snapshot_of(o), F.col("last_order_ts")))
            .filter(F.col("monetary") > 0))
     per = rfm.rank_buckets(per, "username", [("r_bucket", "recency", F.col("recency").asc()),

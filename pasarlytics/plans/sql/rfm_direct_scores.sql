@@ -2,9 +2,9 @@ WITH o AS (SELECT *, coalesce(amount, 0) AS spend FROM merged_orders WHERE order
 p AS (SELECT username,
         CAST(floor(date_diff('microsecond', max(order_ts), (SELECT max(order_ts) FROM o) + INTERVAL 1 DAY) / 86400000000.0) AS INTEGER) AS recency,
         count(DISTINCT order_id) AS frequency, CAST(sum(spend) AS DECIMAL(28,2)) AS monetary,
-        arg_max(user_id, (order_ts, order_id, user_id)) FILTER (WHERE user_id IS NOT NULL) AS user_id,
+        last(user_id ORDER BY order_ts, order_id, user_id NULLS FIRST, channel NULLS FIRST) AS user_id,
         arg_max(order_id, (order_ts, order_id)) AS last_order_id,
-        arg_max(channel, (order_ts, order_id, channel)) FILTER (WHERE channel IS NOT NULL) AS last_channel,
+        last(channel ORDER BY order_ts, order_id, user_id NULLS FIRST, channel NULLS FIRST) AS last_channel,
         max(order_ts) AS last_order_ts
       FROM o GROUP BY username),
 k AS (SELECT * FROM p WHERE monetary > 0),

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def pivot_order(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndar
 
 
 def _matrix(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    held = batch.filter(pa.compute.equal(pa.compute.list_value_length(batch.column(1)), width))
+    held = batch.filter(pc.equal(pc.list_value_length(batch.column(1)), width))
     return held.column(0).to_numpy(zero_copy_only=False), held.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 

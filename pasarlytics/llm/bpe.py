@@ -132,7 +132,7 @@ class Bpe:
         data = np.frombuffer(word, np.uint8)
         parts = np.append(self.inner[data[:-1]], self.last[data[-1]]).tolist()
         follow, lead = [*range(1, len(parts)), -1], list(range(-1, len(parts) - 1))
-        first = self.rank(np.array(parts[:-1]), np.array(parts[1:])).tolist()
+        first = self.rank(np.array(parts[:-1], np.int64), np.array(parts[1:], np.int64)).tolist()
         heap = [(r, i, parts[i], parts[i + 1]) for i, r in enumerate(first) if r != NO_MERGE]
         heapq.heapify(heap)
         while heap:

@@ -260,7 +260,7 @@ def load_bpe(path: str) -> Bpe:
     return Bpe(path)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: int, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], column: int, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that a string column holds about `most` bytes, or one longer text."""
     for batch in batches:
         size = max(1, batch.column(column).nbytes // most)

@@ -21,7 +21,7 @@ def components(links: DataFrame) -> DataFrame:
     pairs = pairs.where("node > root").distinct().checkpoint()
     seen = None
     while True:
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("node", "root") / 2**32)).first()
+        state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
         if state == seen or not state[0]:
             return pairs
         seen = state

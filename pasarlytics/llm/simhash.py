@@ -16,6 +16,8 @@ from pasarlytics.session import checkpoint_dir
 MAX_BITS = 3
 SHINGLE = 3
 SEED = 42
+RUN = 1 << 14
+"""Shingles hashed at a time, so that a very long text takes little memory beyond its own."""
 
 
 def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
@@ -28,9 +30,12 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
     starts = np.append(0, ends[:-1] + 1)
     n = max(1, len(words) - shingle + 1)
     digest = xxhash.xxh64_intdigest
-    hashes = [digest(joined[a:b], SEED) for a, b in zip(starts[:n].tolist(), ends[-n:].tolist())]
-    bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return int(np.packbits(2 * bits.sum(0, dtype=np.int64) > n, bitorder="little").view("<u8")[0])
+    starts, ends, ones = starts[:n], ends[-n:], np.zeros(64, np.int64)
+    for i in range(0, n, RUN):
+        hashes = [digest(joined[a:b], SEED) for a, b in zip(starts[i : i + RUN].tolist(), ends[i : i + RUN].tolist())]
+        bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        ones += bits.sum(0, dtype=np.int64)
+    return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 """A block holds this many bytes of text, or one longer text."""
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -13,15 +13,15 @@ FEATURES = ("word_length", "symbols", "variety")
 SPREAD_FLOOR = (0.05, 0.3, 0.02)
 """Least standard deviation of each feature, so that a feature which is constant in most texts has a scale."""
 
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 STEPS = 5
 MIN_GROUP = 100
 CUTOFF = 30.0
 """Squared distance of a rejected text: about one in a million of a chi-squared variable with three degrees."""
 
 _PAIRS = [(i, j) for i in range(3) for j in range(i, 3)]
-_CONSISTENCY = 1.6
-"""Covariance of a three-dimensional normal over that of its central three quarters, nearly."""
+_CONSISTENCY = 2.46
+"""Covariance of a three-dimensional normal over that of its central half, nearly."""
 
 
 def shape_features() -> list[Column]:
@@ -54,8 +54,9 @@ def _precision(cov: list[Column]) -> Column:
 def core_estimates(stats: DataFrame, groups: list[str], steps: int = STEPS) -> DataFrame:
     """Minimum-covariance-determinant centre and precision matrix of FEATURES for each group.
 
-    Starts from medians and quartile ranges. Each step finds the three quarters of a group's rows that
-    lie nearest and estimates anew from these; that never raises the determinant. Rows are summed by
+    Starts from medians and quartile ranges. Each step finds the half of a group's rows that lie nearest and
+    estimates anew from these; that never raises the determinant, and odd rows do not count while they are
+    the smaller half. A last step estimates from all rows within CUTOFF. Rows are summed by
     distance band before they are shuffled, so a group may hold any share of all rows. The band that
     the cut falls in counts in part. Null group values form a group.
     """
@@ -65,19 +66,20 @@ def core_estimates(stats: DataFrame, groups: list[str], steps: int = STEPS) -> D
         F.count("*").alias("group_rows"), F.array(*(q[1] for q in quartiles)).alias("centre"),
         F.array(*(1 / spread[i] if i == j else F.lit(0.0) for i, j in _PAIRS)).alias("precision")).checkpoint()
     before = Window.partitionBy(*groups).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    for _ in range(steps):
+    for share, consistency in [(CORE_SHARE, _CONSISTENCY)] * steps + [(1.0, 1.0)]:
         near = join_groups(stats, fit, groups).withColumn("band", F.floor(8 * F.log2(_distance() + 0.01)))
+        near = near if share < 1 else near.where(_distance() <= CUTOFF)
         bands = near.groupBy(*groups, "band").agg(
             F.first("group_rows").alias("group_rows"), F.count("*").alias("n"),
             *(F.sum(f).alias(f"s{i}") for i, f in enumerate(FEATURES)),
             *(F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"q{i}{j}") for i, j in _PAIRS))
-        room = F.col("group_rows") * CORE_SHARE - F.coalesce(F.sum("n").over(before), F.lit(0))
+        room = F.col("group_rows") * share - F.coalesce(F.sum("n").over(before), F.lit(0))
         part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), room / F.col("n")))
         core = bands.withColumn("part", part).groupBy(*groups).agg(
             F.first("group_rows").alias("group_rows"), F.sum(F.col("n") * F.col("part")).alias("n"),
             *(F.sum(F.col(c) * F.col("part")).alias(c) for c in [*(f"s{i}" for i in range(3)), *(f"q{i}{j}" for i, j in _PAIRS)]))
         mean = [F.col(f"s{i}") / F.col("n") for i in range(3)]
-        cov = [(F.greatest(F.lit(0.0), v) if i == j else v) * _CONSISTENCY + (SPREAD_FLOOR[i] ** 2 if i == j else 0.0)
+        cov = [(F.greatest(F.lit(0.0), v) if i == j else v) * consistency + (SPREAD_FLOOR[i] ** 2 if i == j else 0.0)
                for i, j in _PAIRS for v in [F.col(f"q{i}{j}") / F.col("n") - mean[i] * mean[j]]]
         fit = core.select(*groups, "group_rows", F.array(*mean).alias("centre"), _precision(cov).alias("precision")).checkpoint()
     return fit

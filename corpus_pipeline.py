@@ -16,22 +16,39 @@ from pasarlytics.llm.queries import tokenizer_file
 from pasarlytics.llm.simhash import near_duplicates
 from pasarlytics.session import scratch_path
 
+ROW_KEY = "row_key"
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """`docs` with the key of each row as its doc_id, for operators that tell documents apart by that."""
+    return docs.withColumn("doc_id", F.col(ROW_KEY))
+
 
 def drop_odd_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules and look like others of their language and source."""
-    kept = judge_texts(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Documents that pass the quality rules and look like others of their language and source.
+
+    Ids may be null or repeated, so every row gets a key of its own. It is written with the documents first, since
+    it would differ each time that they are read.
+    """
+    path = scratch_path(spark, "keyed-documents")
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    docs = spark.read.parquet(path)
+    kept = judge_texts(by_row(docs)).where("kept").select(F.col("doc_id").alias(ROW_KEY))
+    return docs.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near copies: that with the smallest id, and of equal ids the first."""
+    groups = near_duplicates(by_row(docs)).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    first = groups.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))[ROW_KEY].alias(ROW_KEY))
+    return docs.join(first, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; those left without a word go."""
-    return without_repeats(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Documents without passages that an earlier row holds; those left without a word go."""
+    cut = without_repeats(by_row(docs.withColumn("given_id", F.col("doc_id")))).withColumn("doc_id", F.col("given_id"))
+    return cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

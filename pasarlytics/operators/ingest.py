@@ -2,8 +2,8 @@
 rebuilding the table from exports, and the bookkeeping around it.
 
 Raw lines arrive as text with ``source_file`` and ``source_row``. A file uploaded twice
-under the same name repeats its ``(source_file, source_row)`` lines; such copies are one
-line, so each order is rolled up from distinct lines only.
+under the same name repeats its ``(source_file, source_row)`` lines. Shopee orders take such
+copies as one line.
 """
 
 from __future__ import annotations
@@ -61,25 +61,13 @@ def tiktok_line_checks(lines: DataFrame) -> DataFrame:
                         .when(_any_not_null(TIKTOK_MARKERS), F.lit("cancelled"))))
 
 
-def _first_by_row(value: str) -> Column:
-    key = F.struct(F.col("source_row"), F.col(value).alias("_v"))
+def _first_by_row(value: str, formats: tuple[str, ...] = ()) -> Column:
+    """The first non-null value in line order; among copies of a line a readable time first, then the smaller text."""
+    unreadable = parse_time(F.col(value), formats).isNull() if formats else F.lit(False)
+    key = F.struct(F.col("source_row"), unreadable.alias("_u"), F.col(value).alias("_v"))
     return F.min(F.when(F.col(value).isNotNull(), key))["_v"]
 
 
-def _distinct_lines(lines: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Collapse repeated ``(source_file, source_row)`` copies, after one shuffle on ``keys``.
-
-    A re-uploaded copy of a line can lose a value (a price exported as '-'), so the line
-    keeps the larger line value of its copies and the least non-null text of each field.
-    ``keys`` start with source_file and hold the grouping of the later roll-up, so the
-    hash partitioning done here also serves that roll-up without a second exchange.
-    """
-    return (lines.repartition(*keys)
-            .groupBy(*keys, "source_row")
-            .agg(F.max("line_value").alias("line_value"),
-                 *[F.min(v).alias(v) for v in values if v != "line_value"]))
-
-
 def _finish_orders(orders: DataFrame, formats: tuple[str, ...], channel: str) -> DataFrame:
     return (orders.withColumn("order_ts", parse_time(F.col("ts_raw"), formats))
             .filter(F.col("order_ts").isNotNull() & F.col("username").isNotNull() & (F.col("amount") > 0))
@@ -102,8 +90,11 @@ def normalize_shopee(lines: DataFrame, check_paid: bool = True) -> DataFrame:
         (parse_int(F.col("jumlah")) * parse_money(F.col("harga_awal"))).alias("line_value"),
         F.col("waktu_pesanan_dibuat").alias("ts_raw"), F.col("username_pembeli").alias("username"),
         F.col("user_id").alias("uid"))
-    per_line = _distinct_lines(kept, ["source_file", "order_id"], ["line_value", "ts_raw", "username", "uid"])
-    orders = per_line.groupBy("source_file", "order_id").agg(
+    # Copies of a line count once, with the largest value of any; hash partitioning by order serves both steps.
+    copies = kept.repartition("source_file", "order_id").groupBy("source_file", "order_id", "source_row").agg(
+        F.max("line_value").alias("line_value"), _first_by_row("ts_raw", SHOPEE_TIME_FORMATS).alias("ts_raw"),
+        F.min("username").alias("username"), F.min("uid").alias("uid"))
+    orders = copies.groupBy("source_file", "order_id").agg(
         F.sum("line_value").alias("amount"), _first_by_row("ts_raw").alias("ts_raw"),
         _first_by_row("username").alias("username"), _first_by_row("uid").alias("uid"))
     orders = orders.withColumn("user_id", F.coalesce(F.col("uid"), short_customer_id(F.col("username"), "Shope")))
@@ -124,8 +115,8 @@ def tiktok_buyer_numbers(lines: DataFrame) -> DataFrame:
 def normalize_tiktok(lines: DataFrame) -> DataFrame:
     """One order per (source_file, order_id) from raw TikTok Shop lines.
 
-    Drops lines without an order id and cancelled or returned lines. Quantity and unit
-    price are plain decimals (bad values 0). The customer id is 'TikTok_nnnnn', the buyer
+    Drops lines without an order id and cancelled or returned lines. The amount sums quantity x unit
+    price, plain decimals (bad values 0), over all lines, repeated ones too. The customer id is 'TikTok_nnnnn', the buyer
     number of the order's first line within its file; numbers restart in every file.
     """
     kept = tiktok_line_checks(lines).filter(F.col("reason").isNull())
@@ -137,14 +128,12 @@ def normalize_tiktok(lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("buyer_username"), F.lit(MISSING_IDENTITY)).alias("b_user"),
         F.coalesce(F.col("province"), F.lit(MISSING_IDENTITY)).alias("b_prov"),
         F.coalesce(F.col("regency_and_city"), F.lit(MISSING_IDENTITY)).alias("b_city"))
-    per_line = _distinct_lines(kept, ["source_file", "order_id"],
-                               ["line_value", "ts_raw", "username", "b_user", "b_prov", "b_city"]).persist()
-    numbers = tiktok_buyer_numbers(per_line)
-    with_no = per_line.join(numbers.select("source_file", "b_user", "b_prov", "b_city", "buyer_no"),
-                            ["source_file", "b_user", "b_prov", "b_city"], "left")
+    numbers = tiktok_buyer_numbers(kept)
+    with_no = kept.join(numbers.select("source_file", "b_user", "b_prov", "b_city", "buyer_no"),
+                        ["source_file", "b_user", "b_prov", "b_city"], "left")
     with_no = with_no.withColumn("uid", numbered_id(F.col("buyer_no"), "TikTok"))
     orders = with_no.groupBy("source_file", "order_id").agg(
-        F.sum("line_value").alias("amount"), _first_by_row("ts_raw").alias("ts_raw"),
+        F.sum("line_value").alias("amount"), _first_by_row("ts_raw", TIKTOK_TIME_FORMATS).alias("ts_raw"),
         _first_by_row("username").alias("username"), _first_by_row("uid").alias("user_id"))
     return _finish_orders(orders, TIKTOK_TIME_FORMATS, "TikTok")
 

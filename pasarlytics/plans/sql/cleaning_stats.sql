@@ -6,8 +6,9 @@ sk AS (
   FROM sl WHERE oid IS NOT NULL AND status_pembatalan_pengembalian IS NULL AND alasan_pembatalan IS NULL
     AND alasan_pengembalian IS NULL AND coalesce(TRY_CAST(regexp_replace(regexp_replace(regexp_replace(replace(regexp_replace(total_pembayaran, '^\s+|\s+$', '', 'g'), 'Rp', ''), '^\s+|\s+$', '', 'g'), '\.0$', ''), '[.,]', '', 'g') AS BIGINT), 0) <> 0),
 sd AS (
-  SELECT source_file, oid, source_row, max(line_value) AS line_value, min(ts_raw) AS ts_raw, min(username) AS username,
-         min(uid) AS uid FROM sk GROUP BY source_file, oid, source_row),
+  SELECT source_file, oid, source_row, max(line_value) AS line_value,
+         arg_min(ts_raw, (try_strptime(regexp_replace(ts_raw, '^\s+|\s+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%d/%m/%Y %H:%M']) IS NULL, ts_raw)) FILTER (WHERE ts_raw IS NOT NULL) AS ts_raw,
+         min(username) AS username, min(uid) AS uid FROM sk GROUP BY source_file, oid, source_row),
 so AS (
   SELECT source_file, oid AS order_id, sum(line_value) AS amount,
          arg_min(ts_raw, source_row) FILTER (WHERE ts_raw IS NOT NULL) AS ts_raw,
@@ -25,20 +26,17 @@ tk AS (
          created_time AS ts_raw, buyer_username AS username, coalesce(buyer_username, 'KOSONG') AS b_user,
          coalesce(province, 'KOSONG') AS b_prov, coalesce(regency_and_city, 'KOSONG') AS b_city
   FROM tl WHERE oid IS NOT NULL AND cancelation_return_type IS NULL),
-td AS (
-  SELECT source_file, oid, source_row, max(line_value) AS line_value, min(ts_raw) AS ts_raw, min(username) AS username,
-         min(b_user) AS b_user, min(b_prov) AS b_prov, min(b_city) AS b_city FROM tk GROUP BY source_file, oid, source_row),
 tb AS (
   SELECT source_file, b_user, b_prov, b_city,
          row_number() OVER (PARTITION BY source_file ORDER BY min(source_row)) AS buyer_no
-  FROM td GROUP BY source_file, b_user, b_prov, b_city),
-tn AS (SELECT td.*, 'TikTok_' || lpad(CAST(tb.buyer_no AS VARCHAR), 5, '0') AS uid
-       FROM td JOIN tb USING (source_file, b_user, b_prov, b_city)),
+  FROM tk GROUP BY source_file, b_user, b_prov, b_city),
+tn AS (SELECT tk.*, 'TikTok_' || lpad(CAST(tb.buyer_no AS VARCHAR), 5, '0') AS uid
+       FROM tk JOIN tb USING (source_file, b_user, b_prov, b_city)),
 tto AS (
   SELECT source_file, oid AS order_id, sum(line_value) AS amount,
-         arg_min(ts_raw, source_row) FILTER (WHERE ts_raw IS NOT NULL) AS ts_raw,
-         arg_min(username, source_row) FILTER (WHERE username IS NOT NULL) AS username,
-         arg_min(uid, source_row) AS user_id
+         arg_min(ts_raw, (source_row, try_strptime(regexp_replace(ts_raw, '^\s+|\s+$', '', 'g'), ['%d/%m/%Y %H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) IS NULL, ts_raw)) FILTER (WHERE ts_raw IS NOT NULL) AS ts_raw,
+         arg_min(username, (source_row, username)) FILTER (WHERE username IS NOT NULL) AS username,
+         arg_min(uid, (source_row, uid)) AS user_id
   FROM tn GROUP BY source_file, oid),
 tiktok AS (
   SELECT source_file, order_id, try_strptime(regexp_replace(ts_raw, '^\s+|\s+$', '', 'g'), ['%d/%m/%Y %H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) AS order_ts, username, user_id,

@@ -6,8 +6,9 @@ sk AS (
   FROM sl WHERE oid IS NOT NULL AND status_pembatalan_pengembalian IS NULL AND alasan_pembatalan IS NULL
     AND alasan_pengembalian IS NULL AND coalesce(TRY_CAST(regexp_replace(regexp_replace(regexp_replace(replace(regexp_replace(total_pembayaran, '^\s+|\s+$', '', 'g'), 'Rp', ''), '^\s+|\s+$', '', 'g'), '\.0$', ''), '[.,]', '', 'g') AS BIGINT), 0) <> 0),
 sd AS (
-  SELECT source_file, oid, source_row, max(line_value) AS line_value, min(ts_raw) AS ts_raw, min(username) AS username,
-         min(uid) AS uid FROM sk GROUP BY source_file, oid, source_row),
+  SELECT source_file, oid, source_row, max(line_value) AS line_value,
+         arg_min(ts_raw, (try_strptime(regexp_replace(ts_raw, '^\s+|\s+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%d/%m/%Y %H:%M']) IS NULL, ts_raw)) FILTER (WHERE ts_raw IS NOT NULL) AS ts_raw,
+         min(username) AS username, min(uid) AS uid FROM sk GROUP BY source_file, oid, source_row),
 so AS (
   SELECT source_file, oid AS order_id, sum(line_value) AS amount,
          arg_min(ts_raw, source_row) FILTER (WHERE ts_raw IS NOT NULL) AS ts_raw,

@@ -41,6 +41,13 @@ def test_shopee_order_rollup(spark):
     assert reasons == {(3, "cancelled"), (5, "missing_order_id"), (6, "unpaid")}
 
 
+def test_a_copy_without_a_readable_time_loses_no_order(spark):
+    lines = [shopee_line("f", 1, "A", "1", "9000", ts="-"), shopee_line("f", 1, "A", "1", "9000", ts="2024-07-01 10:00"),
+             shopee_line("f", 1, "B", "1", "-", ts="N/A"), shopee_line("f", 1, "B", "2", "9000", ts="02/07/2024 09:30")]
+    got = {r.order_id: (r.order_ts, int(r.amount)) for r in ingest.normalize_shopee(spark.createDataFrame(lines, SHOPEE_RAW_SCHEMA)).collect()}
+    assert got == {"A": (dt.datetime(2024, 7, 1, 10), 9000), "B": (dt.datetime(2024, 7, 2, 9, 30), 18000)}
+
+
 def tiktok_line(file, row, order, user, prov="Bali", city="Kota A", qty="1", price="10000", cancel=None,
                 ts="04/08/2024 12:42:40"):
     values = {"source_file": file, "source_row": row, "order_id": order, "buyer_username": user, "province": prov,
@@ -61,6 +68,13 @@ def test_tiktok_buyer_numbers_restart_per_file(spark):
                    "1003": ("TikTok_00001", 10000), "2001": ("TikTok_00001", 10000)}
 
 
+def test_tiktok_amount_sums_all_lines(spark):
+    lines = [tiktok_line("f", 1, "1", "a", qty="2", price="500", ts="N/A"), tiktok_line("f", 1, "1", "a", qty="2", price="500"),
+             tiktok_line("f", 2, "1", "a", qty="1", price="45.000")]
+    got = ingest.normalize_tiktok(spark.createDataFrame(lines, TIKTOK_RAW_SCHEMA)).collect()
+    assert [(int(r.amount), r.order_ts) for r in got] == [(2045, dt.datetime(2024, 8, 4, 12, 42, 40))]
+
+
 def test_whatsapp_keeps_refunds_and_repeats(spark):
     rows = [("w", 1, "WA1", "WA_1", "2024-07-01 10:00:00", "x", "150.000"),
             ("w", 2, "WA1", "WA_1", "01/07/2024", "x", "Rp 160.000"),

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pasarlytics.operators import ingest
-from pasarlytics.session import warehouse_dir
-from pasarlytics.sources.tables import (ORDER_SCHEMA, append_rows, read_current, read_parts,
-                                        read_table, write_part, write_version)
+from pasarlytics.operators import ingest, rfm
+from pasarlytics.session import scratch_path, warehouse_dir
+from pasarlytics.sources.order_table import ORDERS_CONF, OrderTable, current_table, switch_table
+from pasarlytics.sources.tables import (ORDER_SCHEMA, append_rows, read_current, read_table, table_path, write_part,
+                                        write_version)
 
 
 def _text_schema(names: list[str]) -> T.StructType:
@@ -90,46 +91,68 @@ def null_id_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_table_dir(spark: SparkSession, data_dir: str) -> str:
-    """Location of the appended parts of the maintained order table for a source folder."""
+    """Folder of the maintained order table: the one that the session names, else one for each source folder."""
     digest = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{warehouse_dir(spark)}/orders-{digest}"
+    return spark.conf.get(ORDERS_CONF, None) or f"{warehouse_dir(spark)}/orders-{digest}"
 
 
-def current_orders(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
-    """The maintained order table: the stored table of ``data_dir`` plus every committed append part."""
-    stored = stored_rows(spark, data_dir, table_dir)
-    return stored.filter(F.col("order_ts").isNotNull())
+def add_upload(spark: SparkSession, data_dir: str, table_dir: str) -> tuple[OrderTable, str | None]:
+    """Add the orders of the three exports that are not stored yet, and log the counts.
 
-
-def stored_rows(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
-    """The maintained order table with its rows that lack an order time: their ids are taken too."""
-    stored = read_table(spark, data_dir, "merged_orders", ORDER_SCHEMA)
-    parts = read_parts(spark, table_dir, ORDER_SCHEMA)
-    return stored if parts is None else stored.unionByName(parts)
+    Returns the table and the folder of the new orders, None if there are none. Only new rows are written, so an upload
+    costs the size of the batch. If another upload was faster, the batch is compared with the table again.
+    """
+    stored_path = table_path(data_dir, "merged_orders")
+    batch = upload_batch(spark, data_dir).persist()
+    while True:
+        table, added = current_table(spark, table_dir, stored_path), None
+        stored = table.rows(spark)
+        stats = ingest.merge_stats(batch, stored).first()
+        if stats["added"] == 0:
+            break
+        added = write_part(ingest.merge_orders(batch, stored)[1], table_dir)
+        folders = table.folders | {added.rsplit("/", 1)[1]: added}
+        if switch_table(spark, table_dir, table, folders):
+            table = OrderTable(table.number + 1, folders)
+            break
+    rejected = null_id_count(spark, data_dir).first()["rejected_null_ids"]
+    log = spark.createDataFrame(
+        [(dt.datetime.now(), data_dir, rejected, stats["added"], stats["duplicates"], stats["total"])], MERGE_LOG_SCHEMA)
+    append_rows(log, table_dir.rstrip("/") + "_merge_log")
+    batch.unpersist()
+    return table, added
 
 
 def ingest_upload_batch(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Whole upload job: normalise the three exports, merge into the order table, log the counts.
+    """Whole upload job: normalise the three exports, merge them into the order table, log the counts.
 
-    The orders whose id is not stored yet are written as one new append part of the table,
-    visible only once its write commits; the stored rows are never rewritten, so the cost
-    of an upload follows the batch, not the table. A rerun (after a stop, or on the same
-    input) finds every batch order id stored and writes nothing.
+    Returns the updated table. A rerun, after a stop or on the same input, finds every order stored and adds nothing.
     """
-    table_dir = table_dir or order_table_dir(spark, data_dir)
-    stored = stored_rows(spark, data_dir, table_dir)
-    batch = upload_batch(spark, data_dir).persist()
-    stats = {**ingest.merge_stats(batch, stored).first().asDict(),
-             **null_id_count(spark, data_dir).first().asDict()}
-    if stats["added"] > 0:
-        _, inserted = ingest.merge_orders(batch, stored)
-        write_part(inserted, table_dir)
-    log = spark.createDataFrame(
-        [(dt.datetime.now(), data_dir, stats["rejected_null_ids"], stats["added"], stats["duplicates"],
-          stats["total"])], MERGE_LOG_SCHEMA)
-    append_rows(log, table_dir + "_merge_log")
-    batch.unpersist()
-    return current_orders(spark, data_dir, table_dir)
+    table, _ = add_upload(spark, data_dir, table_dir or order_table_dir(spark, data_dir))
+    return table.rows(spark).filter(F.col("order_ts").isNotNull())
+
+
+def refresh_customer_report(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                            report_dir: str | None = None) -> DataFrame:
+    """Take in the new exports and publish the customer report from the updated order table.
+
+    One row per customer: username, recency, frequency, monetary, business flag, segment ('B2B' for business accounts)
+    and how many of its orders this run added. Unless `table_dir` or the session names a maintained table, the run starts
+    from the stored table of `data_dir` and keeps the updated one in a folder of its own.
+    """
+    table_dir = table_dir or spark.conf.get(ORDERS_CONF, None) or scratch_path(spark, "orders")
+    table, added = add_upload(spark, data_dir, table_dir)
+    customers = rfm.build_rfm(rfm.order_rows(table.rows(spark))).persist()
+    segments = rfm.score_quintiles(customers.filter(~F.col("is_b2b"))).select("user_id", "segment")
+    new = (spark.read.schema(ORDER_SCHEMA).parquet(added) if added else table.rows(spark).limit(0))
+    uploaded = new.groupBy("user_id").agg(F.count_distinct("order_id").alias("uploaded_orders"))
+    report = customers.join(segments, "user_id", "left").join(uploaded, "user_id", "left").select(
+        "user_id", "username", "recency", "frequency", F.col("monetary").cast("decimal(28,2)").alias("monetary"), "is_b2b",
+        F.when(F.col("is_b2b"), F.lit("B2B")).otherwise(F.col("segment")).alias("segment"),
+        F.coalesce("uploaded_orders", F.lit(0)).cast("bigint").alias("uploaded_orders"))
+    path = write_version(report, report_dir or table_dir.rstrip("/") + "-customer-report")
+    customers.unpersist()
+    return spark.read.parquet(path)
 
 
 def merge_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:

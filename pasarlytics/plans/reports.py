@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from pasarlytics.operators import b2b, metrics, rfm
 from pasarlytics.functions.segments import segment_label
 from pasarlytics.plans.params import REPORT_END, REPORT_START
+from pasarlytics.sources.order_table import ORDERS_CONF, current_table
 from pasarlytics.sources.tables import load_orders as _load, table_path
 
 ORDERS_TABLE = "merged_orders"
 
 
 def stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the stored order table that have an order time."""
-    return _load(spark, table_path(data_dir, ORDERS_TABLE))
+    """Rows of the order table that have an order time.
+
+    Where the session names a maintained table, that is read, so every report follows the uploads.
+    """
+    path, maintained = table_path(data_dir, ORDERS_TABLE), spark.conf.get(ORDERS_CONF, None)
+    if maintained:
+        return current_table(spark, maintained, path).rows(spark).filter(F.col("order_ts").isNotNull())
+    return _load(spark, path)
 
 
 def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:

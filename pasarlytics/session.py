@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,24 +66,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder for tables the jobs maintain (order table, logs, archives).
 
-    ``pasarlytics.warehouse.dir`` when set, else a folder inside the shared
-    checkpoint folder.
+    ``pasarlytics.warehouse.dir`` when set, else a folder in ``spark.checkpoint.dir``
+    itself, not in the part of it that belongs to one session: later sessions find
+    the same tables, and streams go on where they stopped.
     """
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/pasarlytics-warehouse"
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return root.rstrip("/") + "/pasarlytics-warehouse"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

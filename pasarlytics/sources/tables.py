@@ -155,19 +155,6 @@ def append_rows(df: DataFrame, table_dir: str) -> None:
     df.write.mode("append").parquet(table_dir)
 
 
-def append_new(df: DataFrame, table_dir: str, key: str, schema: T.StructType) -> DataFrame:
-    """Append the rows of ``df`` whose ``key`` is not yet in the append-only table.
-
-    The table is created if absent. Returns the rows appended. Re-running with the same
-    input appends nothing, so a retried job cannot duplicate rows.
-    """
-    spark = df.sparkSession
-    stored = read_appendable(spark, table_dir, schema)
-    fresh = df.join(stored.select(key).distinct(), key, "left_anti")
-    append_rows(fresh, table_dir)
-    return fresh
-
-
 def read_appendable(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """An append-only table; a table not yet written reads as empty."""
     if not path_exists(spark, table_dir) or not any(

@@ -7,6 +7,7 @@ the end of that day, so both reports are deterministic and need no clustering.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,6 +121,14 @@ def campaign_audience(base: DataFrame) -> DataFrame:
         F.struct(F.lit(t).alias("tag"), F.col(t).alias("customers")) for t in tags])).alias("x")).select("x.*")
 
 
+def voucher_list(consumers: DataFrame, percent: dict[str, int]) -> DataFrame:
+    """Consumers whose audience tag earns a voucher: user_id, username, last_channel, segment, voucher_pct."""
+    tag = audience_tag(F.col("segment"))
+    due = reduce(lambda other, item: F.when(tag == item[0], F.lit(item[1])).otherwise(other), percent.items(), F.lit(None))
+    return (consumers.select("user_id", "username", "last_channel", "segment", due.cast("int").alias("voucher_pct"))
+            .filter(F.col("voucher_pct").isNotNull()))
+
+
 def campaign_ledger(orders: DataFrame, eval_month: str) -> DataFrame:
     """One conditional aggregate per customer: spend through the evaluation month and over all
     history, orders through the month, and orders and revenue inside it."""

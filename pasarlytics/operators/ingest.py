@@ -8,6 +8,8 @@ copies as one line.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -215,6 +217,35 @@ def rebuild_orders(normalized: DataFrame, channel_order: tuple[str, ...] = ("Sho
         "order_id", *[F.col(f"w.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
 
 
+def reconcile_orders(stored: DataFrame, shopee_lines: DataFrame, tiktok_lines: DataFrame) -> DataFrame:
+    """Exported orders whose amount in their last file differs from the stored one.
+
+    An order's last file is the last that has a line of it, cancelled lines too; Shopee files come before TikTok files,
+    each by name. 'missing' orders are not stored, 'void' ones are stored but yield no order in that file any more,
+    'changed' ones have another amount; all stored rows of an order count together. Each order is reduced to its last file
+    before the two sides meet.
+    """
+    amount = lambda col: F.col(col).cast("decimal(28,2)")
+    files = []
+    for place, lines, orders in ((0, shopee_line_checks(shopee_lines), normalize_shopee(shopee_lines)),
+                                 (1, tiktok_line_checks(tiktok_lines), normalize_tiktok(tiktok_lines))):
+        named = lines.filter(F.col("order_id").isNotNull()).withColumn("amount", F.lit(None))
+        files += [rows.select("order_id", F.struct(F.lit(place).alias("place"), "source_file", amount("amount").alias("amount"))
+                              .alias("file")) for rows in (named, orders)]
+    # Of a file's rows the greatest is the one with the order's amount, if the file yields the order.
+    exported = reduce(DataFrame.unionByName, files).groupBy("order_id").agg(F.max("file").alias("file"))
+    known = (stored.filter(F.col("order_ts").isNotNull()).groupBy("order_id")
+             .agg(F.sum(F.coalesce(F.col("amount"), F.lit(0))).cast("decimal(28,2)").alias("stored_amount")))
+    both = exported.join(known, "order_id", "left").select(
+        "order_id", "file.source_file", "stored_amount", F.col("file.amount").alias("exported_amount"))
+    zero = F.lit(0).cast("decimal(28,2)")
+    return both.filter(~F.col("stored_amount").eqNullSafe(F.col("exported_amount"))).select(
+        "order_id", "source_file",
+        F.when(F.col("stored_amount").isNull(), "missing").when(F.col("exported_amount").isNull(), "void")
+        .otherwise("changed").alias("status"), "stored_amount", "exported_amount",
+        (F.coalesce("exported_amount", zero) - F.coalesce("stored_amount", zero)).cast("decimal(28,2)").alias("difference"))
+
+
 def cleaning_stats(before: DataFrame, after: DataFrame) -> DataFrame:
     """Before / after / removed counts of rows, null times, null usernames, zero amounts, repeated ids."""
     def measure(df: DataFrame, side: str) -> DataFrame:

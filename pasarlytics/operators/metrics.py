@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pasarlytics.functions.parsing import strip_ws
 from pasarlytics.operators.rfm import B2B_THRESHOLD, day_after, day_start, in_dates
 
 DEC = "decimal(28,2)"
@@ -172,3 +173,21 @@ def explore_customers(customers: DataFrame, pattern: str | None = None, kind: st
     if pattern is not None:
         cond = cond & F.col("username").rlike("(?i)" + pattern)
     return customers.filter(cond)
+
+
+def shared_customer_ids(orders: DataFrame, threshold: int = B2B_THRESHOLD) -> DataFrame:
+    """Customer ids under which several buyers order, with the spend of all and of the largest one.
+
+    Names that differ only in case or in outer white space are one buyer; rows without a name are left out. `false_b2b`
+    marks ids that reach the business threshold only because several buyers are added together. Totals are taken per
+    buyer first, so an id with very many orders is combined before it meets in one task.
+    """
+    named = orders.withColumn("buyer", F.lower(strip_ws(F.col("username")))).filter(F.col("buyer") != "")
+    per_buyer = named.groupBy("user_id", "buyer").agg(F.sum("spend").alias("spend"))
+    shared = per_buyer.groupBy("user_id").agg(
+        F.count("*").alias("buyers"), F.sum("spend").cast("decimal(28,2)").alias("monetary"),
+        F.max("spend").cast("decimal(28,2)").alias("top_buyer_spend")).filter(F.col("buyers") >= 2)
+    per_id = named.groupBy("user_id").agg(F.count_distinct("order_id").alias("orders"))
+    false_b2b = (F.col("monetary") >= F.lit(threshold)) & (F.col("top_buyer_spend") < F.lit(threshold))
+    return shared.join(per_id, "user_id").select(
+        "user_id", "buyers", "orders", "monetary", "top_buyer_spend", false_b2b.alias("false_b2b"))

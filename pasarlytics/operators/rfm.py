@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pasarlytics.functions.segments import segment_label
-from pasarlytics.operators.ranking import quintile_bucket, unique_rank
+from pasarlytics.operators.quintiles import score_by_cuts
+from pasarlytics.operators.ranking import unique_rank
 
 # Customers whose spend reaches this many rupiah are business (B2B) accounts.
 B2B_THRESHOLD = 300_000
@@ -114,44 +114,33 @@ def build_rfm(orders: DataFrame, snapshot: Column | None = None,
     return out.select(*cols)
 
 
-def rank_buckets(df: DataFrame, key: str, specs: list[tuple[str, str, Column]],
-                 count_col: str | None = None) -> DataFrame:
-    """Add one quintile bucket column per ``(name, value column, sort order)`` spec.
+def rank_buckets(df: DataFrame, key: str, values: dict[str, Column], count_col: str | None = None) -> DataFrame:
+    """Add one quintile bucket (1-5) for each of `values`, ranked ascending with ties settled by ``key``.
 
-    Each bucket comes from a unique rank over ``(order, key)``; the rankings run
-    concurrently on narrow (key, value) frames and are joined back on ``key``.
-    ``count_col``, if given, receives the number of ranked rows. The input is persisted
-    once, since the three rankings and the join back all read it.
+    The rows are numbered in order of ``key`` once; the buckets then need counts only. ``count_col``, if given,
+    receives the number of rows.
     """
-    df = df.persist()
+    numbered = unique_rank(df, [F.col(key).asc()], rank_col="_number", count_col=count_col)
+    return score_by_cuts(numbered, "_number", values).drop("_number")
 
-    def bucket_of(i_spec):
-        i, (name, col, order) = i_spec
-        ranked = unique_rank(df.select(key, col), [order, F.col(key).asc()], rank_col="_rank", count_col="_n")
-        cols = [key, quintile_bucket(F.col("_rank"), F.col("_n")).alias(name)]
-        if count_col and i == 0:
-            cols.append(F.col("_n").alias(count_col))
-        return ranked.select(*cols)
 
-    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
-        parts = list(pool.map(bucket_of, enumerate(specs)))
-    out = df
-    for part in parts:
-        out = out.join(part, key)
-    return out
+def scored_values() -> dict[str, Column]:
+    """What the three scores rank, ascending."""
+    return {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
 
 
 def score_quintiles(customers: DataFrame, key: str = "user_id") -> DataFrame:
     """Add r_score, f_score, m_score (1-5), fm_score and segment to an RFM table.
 
-    Unique ranks break ties by ``key``: recency ranks descending (stalest first, score 1),
-    frequency and monetary ascending. A rank becomes a score by cutting 1..n into five
-    equal intervals.
+    Recency ranks descending (stalest first, score 1), frequency and monetary ascending; ties go by ``key``.
+    A rank becomes a score by cutting 1..n into five equal intervals.
     """
-    out = rank_buckets(customers, key, [("r_score", "recency", F.col("recency").desc()),
-                                        ("f_score", "frequency", F.col("frequency").asc()),
-                                        ("m_score", "monetary", F.col("monetary").asc())])
-    out = out.withColumn("fm_score", (F.col("f_score") + F.col("m_score")) / F.lit(2.0))
+    return with_segment(rank_buckets(customers, key, scored_values()))
+
+
+def with_segment(scored: DataFrame) -> DataFrame:
+    """Add fm_score and the segment name to rows with their three scores."""
+    out = scored.withColumn("fm_score", (F.col("f_score") + F.col("m_score")) / F.lit(2.0))
     return out.withColumn("segment", segment_label(F.col("r_score"), F.col("fm_score")))
 
 

@@ -8,10 +8,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pasarlytics.operators import campaign, rfm
+from pasarlytics.operators import campaign, history, rfm
 from pasarlytics.plans.params import (AT_RISK_VOUCHER_RATE, CAMPAIGN_BASELINE_MONTH, CAMPAIGN_MONTH, COGS_RATE,
                                       LOYAL_VOUCHER_RATE, MIGRATION_LOOKBACK_DAYS)
 from pasarlytics.plans.reports import customer_orders
+from pasarlytics.session import warehouse_dir
+from pasarlytics.sources.tables import write_version
 
 
 # ------------------------------------------------------------------ migration
@@ -58,12 +60,31 @@ def track_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, priority and checklist actions of the At Risk and Loyal Customers segments."""
-    _, current, _ = _migration(spark, data_dir)
-    return campaign.priority_targets(current)
+    return campaign.priority_targets(rfm.consumer_quintile_segments(customer_orders(spark, data_dir)))
+
+
+def segment_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Every customer's segment at each month end, as spells; written as the segment history table."""
+    path = write_version(history.segment_spells(customer_orders(spark, data_dir)),
+                         table_dir or f"{warehouse_dir(spark)}/segment-history")
+    return spark.read.parquet(path)
 
 
 # ------------------------------------------------------------------ voucher campaign
 
+def voucher_list(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Every consumer due a campaign voucher, with its percentage and the channel on which to reach them.
+
+    Written as one list per channel, with one of its own for consumers without a channel. All lists of a run
+    appear together, once the last is written.
+    """
+    consumers = rfm.consumer_quintile_segments(customer_orders(spark, data_dir))
+    due = campaign.voucher_list(consumers, {tag: round(100 * rate) for tag, rate in VOUCHER_RATES.items()})
+    path = write_version(due.withColumn("list", F.coalesce(F.nullif("last_channel", F.lit("")), F.lit("no channel"))),
+                         table_dir or f"{warehouse_dir(spark)}/voucher-lists", partition_by=["list"])
+    return spark.read.parquet(path).drop("list")
+
+
 def _campaign(spark: SparkSession, data_dir: str, baseline_month: str, eval_month: str):
     orders = customer_orders(spark, data_dir)
     _, base_end = campaign.month_bounds(baseline_month)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pasarlytics.operators import ingest, rfm
+from pasarlytics.plans.reports import stored_orders
 from pasarlytics.session import scratch_path, warehouse_dir
 from pasarlytics.sources.order_table import ORDERS_CONF, OrderTable, current_table, switch_table
 from pasarlytics.sources.tables import (ORDER_SCHEMA, append_rows, read_current, read_table, table_path, write_part,
@@ -179,6 +180,11 @@ def rebuild_orders_from_exports(spark: SparkSession, data_dir: str, table_dir: s
     return read_current(spark, table_dir, ORDER_SCHEMA)
 
 
+def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marketplace orders on which the order table and the latest exports disagree, with both amounts."""
+    return ingest.reconcile_orders(stored_orders(spark, data_dir), shopee_lines(spark, data_dir), tiktok_lines(spark, data_dir))
+
+
 def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before / after counts of a rebuild from the Shopee and TikTok exports."""
     exported = export_orders(spark, data_dir).persist()

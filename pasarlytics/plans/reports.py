@@ -101,6 +101,11 @@ def explore_customers(spark: SparkSession, data_dir: str, pattern: str = "jaya")
     return found.select("user_id", "username", "recency", "frequency", "monetary", "is_b2b")
 
 
+def shared_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that stand for several buyers, and which of them only look like business accounts."""
+    return metrics.shared_customer_ids(customer_orders(spark, data_dir))
+
+
 def quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per consumer: r / f / m scores 1-5 by rank quintiles, fm score and segment name."""
     scored = rfm.consumer_quintile_segments(customer_orders(spark, data_dir))
@@ -145,9 +150,8 @@ def rfm_direct_scores(spark: SparkSession, data_dir: str, min_buyers: int = 10)
                      F.col("last.channel").alias("last_channel")).drop("last")
     per = (per.withColumn("recency", rfm.whole_days(rfm.snapshot_of(o), F.col("last_order_ts")))
            .filter(F.col("monetary") > 0))
-    per = rfm.rank_buckets(per, "username", [("r_bucket", "recency", F.col("recency").asc()),
-                                             ("f_bucket", "frequency", F.col("frequency").asc()),
-                                             ("m_bucket", "monetary", F.col("monetary").asc())], count_col="_n")
+    per = rfm.rank_buckets(per, "username", {"r_bucket": F.col("recency"), "f_bucket": F.col("frequency"),
+                                             "m_bucket": F.col("monetary")}, count_col="_n")
     per = per.filter(F.col("_n") >= min_buyers)
     per = (per.withColumn("r_score", (6 - F.col("r_bucket")).cast("int"))
            .withColumn("f_score", F.col("f_bucket")).withColumn("m_score", F.col("m_bucket")))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pasarlytics.operators import ingest, rfm
+from pasarlytics.operators import rfm
+from pasarlytics.operators.uploads import file_log
 from pasarlytics.plans.reports import customer_orders
 from pasarlytics.session import warehouse_dir
 from pasarlytics.sources import exports
@@ -29,50 +30,6 @@ def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.filter(F.col("kind") == "row").select(*READ_COLUMNS)
 
 
-def _as_shopee_lines(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        F.col("file_id").cast("string").alias("source_file"), "source_row",
-        F.col("order_id").alias("no_pesanan"), F.col("cancel_marker").alias("status_pembatalan_pengembalian"),
-        F.lit(None).cast("string").alias("alasan_pembatalan"), F.lit(None).cast("string").alias("alasan_pengembalian"),
-        F.col("order_time").alias("waktu_pesanan_dibuat"), F.col("quantity").alias("jumlah"),
-        F.col("unit_price").alias("harga_awal"), F.col("username").alias("username_pembeli"),
-        F.lit(None).cast("string").alias("user_id"), F.col("paid_total").alias("total_pembayaran"),
-        F.coalesce(F.col("has_paid_total"), F.lit(False)).alias("has_paid_total"))
-
-
-def _as_tiktok_lines(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        F.col("file_id").cast("string").alias("source_file"), "source_row", "order_id",
-        F.col("order_time").alias("created_time"), F.col("username").alias("buyer_username"),
-        "quantity", F.col("unit_price").alias("sku_unit_original_price"),
-        F.lit(None).cast("string").alias("province"), F.lit(None).cast("string").alias("regency_and_city"),
-        F.col("cancel_marker").alias("cancelation_return_type"))
-
-
-def file_log(files: DataFrame) -> DataFrame:
-    """Per non-lock file: channel, orders surviving normalisation, status and message."""
-    decoded = exports.decode_exports(files).persist()
-    rows = decoded.filter(F.col("kind") == "row")
-    shopee = ingest.normalize_shopee(_as_shopee_lines(rows.filter(F.col("channel") == "Shopee")))
-    tiktok = ingest.normalize_tiktok(_as_tiktok_lines(rows.filter(F.col("channel") == "TikTok")))
-    counts = (shopee.unionByName(tiktok).groupBy("source_file")
-              .agg(F.count_distinct("order_id").alias("n_orders"))
-              .select(F.col("source_file").cast("bigint").alias("file_id"), "n_orders"))
-    info = decoded.filter(F.col("kind") == "file")
-    missing = F.concat_ws(", ", F.when(~F.col("has_order_id"), F.lit("order ID")),
-                          F.when((F.col("channel") == "Shopee") & ~F.col("has_quantity"), F.lit("quantity")),
-                          F.when((F.col("channel") == "Shopee") & ~F.col("has_unit_price"), F.lit("unit price")))
-    is_error = F.col("readable") & (missing != "")
-    names = files.select("file_id", "file_name")
-    out = info.join(counts, "file_id", "left").join(names, "file_id", "left")
-    n = F.coalesce(F.col("n_orders"), F.lit(0)).cast("bigint")
-    return out.select(
-        "file_id", "file_name", "channel",
-        F.when(is_error, F.lit(0).cast("bigint")).otherwise(n).alias("n_orders"),
-        F.when(is_error, F.lit("error")).when(n > 0, F.lit("ok")).otherwise(F.lit("empty")).alias("status"),
-        F.when(is_error, F.substring(F.concat(F.lit("missing column: "), missing), 1, 100)).alias("message"))
-
-
 def ingest_file_log(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Per uploaded file: channel, orders it yields, ok / empty / error; appended to the ingest log."""
     log = file_log(_files(spark, data_dir)).persist()
@@ -123,16 +80,27 @@ def latest_per_month(files: DataFrame) -> DataFrame:
 def archive_raw_exports(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Keep one raw export per channel and month; a later upload replaces the earlier one.
 
-    Each run commits the winners of its own uploads as a new part, partitioned by channel,
-    year and month, so only the touched months are written. The archive is the latest
-    upload per month over all committed parts; older copies are superseded, not deleted.
+    Only months whose latest upload is not archived yet are written, each as one file of a new part, so a second equal
+    run writes nothing. The archive is the latest upload per month over all parts; superseded copies are not deleted.
     """
     digest = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
     table_dir = table_dir or f"{warehouse_dir(spark)}/raw-archive-{digest}"
-    write_part(latest_per_month(_files(spark, data_dir)), table_dir, partition_by=["channel", "year", "month"])
+    add_to_archive(_files(spark, data_dir), table_dir)
     return read_archive(spark, table_dir)
 
 
+def add_to_archive(files: DataFrame, table_dir: str) -> None:
+    """Write the latest upload of each month that the archive lacks or holds an earlier one of."""
+    keys = ["channel", "year", "month"]
+    held = read_archive(files.sparkSession, table_dir).select(*keys, F.struct("uploaded_at", "file_id").alias("held"))
+    newer = (latest_per_month(files).join(held, keys, "left")
+             .filter(F.col("held").isNull() | (F.struct("uploaded_at", "file_id") > F.col("held")))
+             .select(*ARCHIVE_COLUMNS).repartition(*keys).persist())
+    if not newer.isEmpty():
+        write_part(newer, table_dir, partition_by=keys)
+    newer.unpersist()
+
+
 def read_archive(spark: SparkSession, table_dir: str) -> DataFrame:
     """The archive: the latest upload per (channel, year, month) over all committed parts."""
     parts = read_parts(spark, table_dir, ARCHIVE_SCHEMA, partitioned=True)

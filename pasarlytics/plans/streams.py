@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pasarlytics.plans.ingest import WHATSAPP_RAW_SCHEMA
 from pasarlytics.session import warehouse_dir
-from pasarlytics.sources.tables import ORDER_SCHEMA, read_current, read_table, table_path
+from pasarlytics.sources.order_table import IMPORTED, ORDERS_CONF, current_table, switch_table
+from pasarlytics.sources.tables import ORDER_SCHEMA, read_current, read_table, table_path, write_part
 from pasarlytics.streaming import orders as streaming
-
+from pasarlytics.streaming import uploads
 
 FILES_PER_BATCH = 1000
 
@@ -43,10 +44,27 @@ def streaming_append_orders(spark: SparkSession, data_dir: str, table_dir: str |
     table_dir = table_dir or f"{warehouse_dir(spark)}/stream-orders-{_digest(data_dir)}"
     base = read_table(spark, data_dir, "merged_orders", ORDER_SCHEMA)
     rows = table_stream(spark, data_dir, "whatsapp_orders", WHATSAPP_RAW_SCHEMA)
-    streaming.append_new_orders(spark, rows, table_dir, progress_dir(table_dir), base)
+    streaming.append_new_orders(spark, rows, table_dir, progress_dir(table_dir))
     return streaming.order_table(spark, base, table_dir)
 
 
+def import_uploaded_files(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Take in the export files uploaded since the last run and add their orders to the order table.
+
+    Returns every order that came from files and was not stored otherwise, with the file that gave it. If several files
+    hold an order, the one uploaded first counts, also when it arrives last: the imported orders are one folder of the table,
+    which each run replaces as a whole. Files that give no orders are logged with the reason and stop nothing.
+    """
+    table_dir = table_dir or spark.conf.get(ORDERS_CONF, None) or f"{warehouse_dir(spark)}/imported-orders-{_digest(data_dir)}"
+    orders_dir, stored_path = table_dir.rstrip("/") + "-files", table_path(data_dir, "merged_orders")
+    uploads.take_in_files(table_stream(spark, data_dir, "export_files", uploads.FILE_SCHEMA), orders_dir, progress_dir(orders_dir))
+    while True:
+        table = current_table(spark, table_dir, stored_path)
+        path = write_part(uploads.imported_orders(spark, orders_dir, table.rows(spark, but=IMPORTED)), table_dir)
+        if switch_table(spark, table_dir, table, table.folders | {IMPORTED: path}):
+            return spark.read.parquet(path)
+
+
 def streaming_monthly_channel_revenue(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Running spend per month and channel while the order table is read as a stream."""
     table_dir = table_dir or f"{warehouse_dir(spark)}/stream-revenue-{_digest(data_dir)}"

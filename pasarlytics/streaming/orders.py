@@ -38,29 +38,29 @@ def order_table(spark: SparkSession, base: DataFrame | None, table_dir: str) ->
     """A stored base table plus, for each streamed order, its first row by (source_file, source_row).
 
     Parts keep where a row came from, so neither the order of files nor the split into batches
-    decides which row stands for an order. Rows without an order time are left out.
+    decides which row stands for an order. Orders of the base table keep its rows. Rows without an
+    order time are left out.
     """
     parts = read_parts(spark, table_dir, PART_SCHEMA)
     streamed = spark.createDataFrame([], ORDER_SCHEMA) if parts is None else first_per_order(parts).select(*ORDER_COLUMNS)
-    whole = streamed if base is None else base.select(*ORDER_COLUMNS).unionByName(streamed)
+    whole = streamed
+    if base is not None:
+        new = streamed.join(ingest.stored_keys_in(base, streamed), "order_id", "left_anti").select(*ORDER_COLUMNS)
+        whole = base.select(*ORDER_COLUMNS).unionByName(new)
     return whole.filter(F.col("order_ts").isNotNull())
 
 
-def append_new_orders(spark: SparkSession, rows_stream: DataFrame, table_dir: str, checkpoint: str,
-                      base: DataFrame | None = None) -> None:
-    """Append normalised WhatsApp rows whose order_id is not in the base table.
+def append_new_orders(spark: SparkSession, rows_stream: DataFrame, table_dir: str, checkpoint: str) -> None:
+    """Append normalised WhatsApp rows as they arrive.
 
-    Each micro-batch writes the first row of each new order as one part. `order_table` settles
-    which part's row counts, so a batch replayed after a failure changes nothing.
+    Each micro-batch writes the first row of each of its orders as one part and reads no stored order. `order_table`
+    settles which row counts, so a batch replayed after a failure changes nothing.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        inserted = first_per_order(ingest.normalize_whatsapp(batch, keep_row=True))
-        if base is not None:
-            inserted = inserted.join(ingest.stored_keys_in(base, inserted), "order_id", "left_anti")
-        inserted = inserted.select(*PART_SCHEMA.names).persist()
-        if not inserted.isEmpty():
-            write_part(inserted, table_dir)
-        inserted.unpersist()
+        found = first_per_order(ingest.normalize_whatsapp(batch, keep_row=True)).select(*PART_SCHEMA.names).persist()
+        if not found.isEmpty():
+            write_part(found, table_dir)
+        found.unpersist()
 
     (rows_stream.writeStream.foreachBatch(write_batch)
      .option("checkpointLocation", checkpoint)

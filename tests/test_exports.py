@@ -4,7 +4,9 @@ All file contents below are made up for the tests.
 """
 
 import datetime as dt
+import glob
 import io
+import tracemalloc
 import zipfile
 
 from pasarlytics.plans.files import file_log, latest_per_month
@@ -44,7 +46,8 @@ def test_csv_encodings_and_headers():
     assert info["has_order_id"] and info["has_quantity"] and info["has_unit_price"]
     assert rows == [{"kind": "row", "file_id": 1, "channel": "Shopee", "source_row": 1, "order_id": "240101AAA",
                      "order_time": None, "username": "josé", "quantity": "2", "unit_price": "Rp 15.000",
-                     "cancel_marker": None, "paid_total": None, "has_paid_total": False}]
+                     "cancel_marker": None, "paid_total": None, "user_id": None, "province": None, "city": None,
+                     "has_paid_total": False}]
     latin = "Order ID,Buyer Username,Quantity\n1,jos\xe9,1\n".encode("latin-1")
     _, rows = exports.canonical_rows(2, "TikTok", exports.read_grid("b.csv", latin))
     assert rows[0]["username"] == "jos\xe9"
@@ -60,6 +63,24 @@ def test_xlsx_inline_and_shared_strings_reordered_columns():
             (1, "240101BBB", "budi", "1"), (2, "240101CCC", "ani", "3")]
 
 
+def test_large_workbooks_are_read_row_by_row():
+    data = xlsx_bytes([["No. Pesanan", "Jumlah"]] + [[f"A{i}", "1"] for i in range(40_000)])
+    tracemalloc.start()
+    records = exports.decode_file(1, "Shopee", "big.xlsx", data)
+    assert sum(r["kind"] == "row" for r in records) == 40_000
+    assert tracemalloc.get_traced_memory()[1] < 3_000_000
+    tracemalloc.stop()
+
+
+def test_a_file_that_breaks_off_yields_no_rows():
+    whole = xlsx_bytes([["No. Pesanan"], ["A1"], ["A2"]])
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(whole)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name)[:-40] if name.endswith("data.xml") else old.read(name))
+    assert [r["readable"] for r in exports.decode_file(1, "Shopee", "cut.xlsx", out.getvalue())] == [False]
+
+
 def test_bad_files(spark):
     files = spark.createDataFrame([
         (1, "shopee", "~$lock.xlsx", dt.datetime(2024, 7, 1), b"\x00\x01"),
@@ -100,7 +121,6 @@ def test_discover_exports_from_folders(spark, tmp_dir):
 
 def test_archive_keeps_latest_upload_per_month_across_runs(spark, tmp_dir):
     from pasarlytics.plans import files as jobs
-    from pasarlytics.sources.tables import write_part
     table = f"{tmp_dir}/archive"
     first = spark.createDataFrame([
         (1, "shopee", "a.csv", dt.datetime(2024, 7, 1), b"one"), (2, "shopee", "b.csv", dt.datetime(2024, 8, 1), b"two"),
@@ -109,8 +129,9 @@ def test_archive_keeps_latest_upload_per_month_across_runs(spark, tmp_dir):
         (3, "shopee", "c.csv", dt.datetime(2024, 7, 20), b"three"),
         (4, "shopee", "~$c.csv", dt.datetime(2024, 7, 30), b"lock"),
     ], "file_id long, folder string, file_name string, uploaded_at timestamp_ntz, content binary")
-    for batch in (first, second):
-        write_part(jobs.latest_per_month(batch), table, partition_by=["channel", "year", "month"])
+    for batch in (first, second, second, first):
+        jobs.add_to_archive(batch, table)
+    assert len(glob.glob(f"{table}/*/channel=*/year=*/month=*/*.parquet")) == 3
     got = {(r["month"], r["file_id"], bytes(r["content"])) for r in jobs.read_archive(spark, table).collect()}
     assert got == {(7, 3, b"three"), (8, 2, b"two")}
 

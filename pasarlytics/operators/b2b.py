@@ -88,7 +88,7 @@ def b2b_active_accounts(orders: DataFrame, start, end, threshold: int = B2B_THRE
     first order date, repeat flag, and 'new' (crossed the threshold during the range) or
     'existing'.
     """
-    led = account_ledger(orders, start, end).filter(
+    led = account_ledger(orders.filter(in_dates(F.col("order_ts"), None, end)), start, end).filter(
         F.col("last_in").isNotNull() & (F.col("spend_through") >= F.lit(threshold)))
     return led.select(
         "user_id", F.col("username_in").alias("username"),

@@ -130,20 +130,25 @@ def voucher_list(consumers: DataFrame, percent: dict[str, int]) -> DataFrame:
 
 
 def campaign_ledger(orders: DataFrame, eval_month: str) -> DataFrame:
-    """One conditional aggregate per customer: spend through the evaluation month and over all
-    history, orders through the month, and orders and revenue inside it."""
+    """Per customer: spend through the evaluation month and over all history, orders through the month, and orders
+    and revenue inside it.
+
+    Rows are combined per order first, so orders are counted without repeating every row for each distinct count,
+    and a customer with very many orders is spread over tasks.
+    """
     first, last = month_bounds(eval_month)
     ts = F.col("order_ts")
-    in_e = (ts >= rfm.day_start(first)) & (ts < day_after(last))
     through = ts < day_after(last)
-    return orders.groupBy("user_id").agg(
-        F.sum("spend").alias("spend_all"),
-        F.coalesce(F.sum(F.when(through, F.col("spend"))), F.lit(0)).cast(DEC).alias("spend_through"),
-        F.count_distinct(F.when(through, F.col("order_id"))).alias("orders_through"),
-        F.count_distinct(F.when(in_e, F.col("order_id"))).alias("orders_e"),
-        F.sum(F.when(in_e, F.col("spend"))).cast(DEC).alias("revenue_e"),
-        F.min(F.when(in_e & F.col("username").isNotNull(), F.struct("order_ts", "order_id", "username")))
-        ["username"].alias("username_e"))
+    in_e = through & (ts >= rfm.day_start(first))
+    zero = F.lit(0).cast(DEC)
+    per_order = orders.groupBy("user_id", "order_id").agg(
+        F.sum("spend").alias("spend"), F.coalesce(F.sum(F.when(through, F.col("spend"))), zero).alias("spend_through"),
+        F.sum(F.when(in_e, F.col("spend"))).alias("spend_e"), F.max(through).alias("through"), F.max(in_e).alias("in_e"),
+        F.min(F.when(in_e & F.col("username").isNotNull(), F.struct("order_ts", "order_id", "username"))).alias("named"))
+    return per_order.groupBy("user_id").agg(
+        F.sum("spend").alias("spend_all"), F.sum("spend_through").cast(DEC).alias("spend_through"),
+        F.count_if("through").alias("orders_through"), F.count_if("in_e").alias("orders_e"),
+        F.sum("spend_e").cast(DEC).alias("revenue_e"), F.min("named")["username"].alias("username_e"))
 
 
 def b2b_graduates(base: DataFrame, ledger: DataFrame, threshold: int = B2B_THRESHOLD) -> DataFrame:

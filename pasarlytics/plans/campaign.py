@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pasarlytics.operators import campaign, history, rfm
+from pasarlytics.operators.rfm import B2B_THRESHOLD
 from pasarlytics.plans.params import (AT_RISK_VOUCHER_RATE, CAMPAIGN_BASELINE_MONTH, CAMPAIGN_MONTH, COGS_RATE,
                                       LOYAL_VOUCHER_RATE, MIGRATION_LOOKBACK_DAYS)
 from pasarlytics.plans.reports import customer_orders
@@ -24,38 +25,49 @@ def migration_cutoffs(orders: DataFrame, lookback_days: int = MIGRATION_LOOKBACK
     return last - dt.timedelta(days=lookback_days), last
 
 
-def _migration(spark: SparkSession, data_dir: str):
+def _migration(spark: SparkSession, data_dir: str, base_day: dt.date | str | None = None,
+               current_day: dt.date | str | None = None, threshold: int = B2B_THRESHOLD):
     orders = customer_orders(spark, data_dir)
-    base_day, cur_day = migration_cutoffs(orders)
-    # the two cut-offs are independent fits; their eager steps (snapshot, rank checkpoints) overlap
+    if base_day is None or current_day is None:
+        default_base, default_current = migration_cutoffs(orders)
+        base_day, current_day = base_day or default_base, current_day or default_current
+    # the two cut-offs are independent fits; their eager steps (snapshot, numbering) overlap
     with ThreadPoolExecutor(max_workers=2) as pool:
-        base_job = pool.submit(campaign.segments_at, orders, base_day)
-        current_job = pool.submit(campaign.segments_at, orders, cur_day)
+        base_job = pool.submit(campaign.segments_at, orders, base_day, threshold)
+        current_job = pool.submit(campaign.segments_at, orders, current_day, threshold)
         base, current = base_job.result(), current_job.result()
     # current segments feed both the migration and the per-customer details, so keep them
     current = current.persist()
-    return orders, current, campaign.segment_migration(base, current).persist()
+    return current, campaign.segment_migration(base, current).persist()
 
 
-def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current consumer as New, Same, Upgrade or Downgrade between two cut-offs 90 days apart."""
-    return _migration(spark, data_dir)[2]
+def segment_migration(spark: SparkSession, data_dir: str, base_day: dt.date | str | None = None,
+                      current_day: dt.date | str | None = None, threshold: int = B2B_THRESHOLD) -> DataFrame:
+    """Each current consumer as New, Same, Upgrade or Downgrade between two days, by default the last and 90 days before."""
+    return _migration(spark, data_dir, base_day, current_day, threshold)[1]
 
 
-def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def transition_matrix(spark: SparkSession, data_dir: str, base_day: dt.date | str | None = None,
+                      current_day: dt.date | str | None = None, threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Counts and row percentages of consumers from each baseline segment to each current one."""
-    return campaign.transition_matrix(_migration(spark, data_dir)[2])
+    return campaign.transition_matrix(_migration(spark, data_dir, base_day, current_day, threshold)[1])
 
 
-def migration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def migration_counts(spark: SparkSession, data_dir: str, base_day: dt.date | str | None = None,
+                     current_day: dt.date | str | None = None, threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Consumers per migration status; always the four statuses."""
-    return campaign.migration_counts(_migration(spark, data_dir)[2])
+    return campaign.migration_counts(_migration(spark, data_dir, base_day, current_day, threshold)[1])
 
 
-def track_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consumers who changed segment, with username and current recency, frequency, monetary."""
-    _, current, migration = _migration(spark, data_dir)
-    return campaign.track_customers(migration, current)
+def track_customers(spark: SparkSession, data_dir: str, base_day: dt.date | str | None = None,
+                    current_day: dt.date | str | None = None, statuses: tuple[str, ...] = ("New", "Upgrade", "Downgrade"),
+                    segment: str | None = None, pattern: str | None = None, threshold: int = B2B_THRESHOLD) -> DataFrame:
+    """Consumers who changed segment, with username and current recency, frequency, monetary.
+
+    They can be narrowed to some statuses, to one current segment and to usernames that match a pattern.
+    """
+    current, migration = _migration(spark, data_dir, base_day, current_day, threshold)
+    return campaign.track_customers(migration, current, statuses, segment, pattern)
 
 
 def priority_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +97,12 @@ def voucher_list(spark: SparkSession, data_dir: str, table_dir: str | None = Non
     return spark.read.parquet(path).drop("list")
 
 
-def _campaign(spark: SparkSession, data_dir: str, baseline_month: str, eval_month: str):
-    orders = customer_orders(spark, data_dir)
+def _orders_until(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
+    return customer_orders(spark, data_dir).filter(rfm.in_dates(F.col("order_ts"), None, campaign.month_bounds(month)[1]))
+
+
+def _campaign(spark: SparkSession, data_dir: str, baseline_month: str, eval_month: str, until_month: bool = False):
+    orders = _orders_until(spark, data_dir, eval_month) if until_month else customer_orders(spark, data_dir)
     _, base_end = campaign.month_bounds(baseline_month)
     base = campaign.segments_at(orders, base_end)
     ledger = campaign.campaign_ledger(orders, eval_month)
@@ -103,7 +119,7 @@ def campaign_audience(spark: SparkSession, data_dir: str, baseline_month: str =
 def b2b_graduates(spark: SparkSession, data_dir: str, baseline_month: str = CAMPAIGN_BASELINE_MONTH,
                   eval_month: str = CAMPAIGN_MONTH) -> DataFrame:
     """Baseline consumers whose spend through the evaluation month reaches the business threshold."""
-    _, base, ledger = _campaign(spark, data_dir, baseline_month, eval_month)
+    _, base, ledger = _campaign(spark, data_dir, baseline_month, eval_month, until_month=True)
     return campaign.b2b_graduates(base, ledger)
 
 
@@ -145,4 +161,4 @@ def campaign_profitability(spark: SparkSession, data_dir: str, baseline_month: s
 
 def excluded_b2b_repeat(spark: SparkSession, data_dir: str, eval_month: str = CAMPAIGN_MONTH) -> DataFrame:
     """Evaluation-month buyers left out of the campaign as repeat business accounts."""
-    return campaign.excluded_b2b_repeat(campaign.campaign_ledger(customer_orders(spark, data_dir), eval_month))
+    return campaign.excluded_b2b_repeat(campaign.campaign_ledger(_orders_until(spark, data_dir, eval_month), eval_month))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pasarlytics.operators import b2b, metrics, rfm
+from pasarlytics.operators.rfm import B2B_THRESHOLD
 from pasarlytics.functions.segments import segment_label
 from pasarlytics.plans.params import REPORT_END, REPORT_START
 from pasarlytics.sources.order_table import ORDERS_CONF, current_table
@@ -55,9 +56,10 @@ def filter_orders(spark: SparkSession, data_dir: str, channel: str = "Shopee", p
 
 # ------------------------------------------------------------------ sales
 
-def sales_kpis(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+def sales_kpis(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END,
+               threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Headline figures of a date range: rows, customers, revenue, mean order value, consumer / business split."""
-    return metrics.sales_kpis(customer_orders(spark, data_dir), start, end)
+    return metrics.sales_kpis(customer_orders(spark, data_dir), start, end, threshold)
 
 
 def monthly_channel_revenue(spark: SparkSession, data_dir: str, start: str = REPORT_START,
@@ -76,10 +78,10 @@ def repeat_rate(spark: SparkSession, data_dir: str, start: str = REPORT_START, e
     return metrics.repeat_rate(customer_orders(spark, data_dir), start, end)
 
 
-def monthly_repeat_rate(spark: SparkSession, data_dir: str, start: str = REPORT_START,
-                        end: str = REPORT_END) -> DataFrame:
+def monthly_repeat_rate(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END,
+                        threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Per month of a range: buyers, new and repeat buyers (consumer / business) and repeat rate."""
-    return metrics.monthly_repeat_rate(customer_orders(spark, data_dir), start, end)
+    return metrics.monthly_repeat_rate(customer_orders(spark, data_dir), start, end, threshold)
 
 
 def repeat_revenue_contribution(spark: SparkSession, data_dir: str, start: str = REPORT_START,
@@ -90,25 +92,29 @@ def repeat_revenue_contribution(spark: SparkSession, data_dir: str, start: str =
 
 # ------------------------------------------------------------------ customers
 
-def build_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_rfm(spark: SparkSession, data_dir: str, threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Per customer over all history: recency, frequency, monetary, latest-order details, business flag."""
-    return rfm.build_rfm(customer_orders(spark, data_dir))
+    return rfm.build_rfm(customer_orders(spark, data_dir), threshold=threshold)
 
 
-def explore_customers(spark: SparkSession, data_dir: str, pattern: str = "jaya") -> DataFrame:
-    """Customer RFM rows whose username matches a case-insensitive pattern."""
-    found = metrics.explore_customers(rfm.build_rfm(customer_orders(spark, data_dir)), pattern=pattern)
+def explore_customers(spark: SparkSession, data_dir: str, pattern: str | None = "jaya", kind: str | None = None,
+                      segment: str | None = None, threshold: int = B2B_THRESHOLD) -> DataFrame:
+    """Customer RFM rows by a case-insensitive username pattern, kind ('b2b' or 'b2c') and consumer segment."""
+    customers = build_rfm(spark, data_dir, threshold)
+    if segment is not None:
+        customers = customers.join(quintile_scores(spark, data_dir, threshold).select("user_id", "segment"), "user_id")
+    found = metrics.explore_customers(customers, pattern, kind, segment)
     return found.select("user_id", "username", "recency", "frequency", "monetary", "is_b2b")
 
 
-def shared_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_customer_ids(spark: SparkSession, data_dir: str, threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Customer ids that stand for several buyers, and which of them only look like business accounts."""
-    return metrics.shared_customer_ids(customer_orders(spark, data_dir))
+    return metrics.shared_customer_ids(customer_orders(spark, data_dir), threshold)
 
 
-def quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quintile_scores(spark: SparkSession, data_dir: str, threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Per consumer: r / f / m scores 1-5 by rank quintiles, fm score and segment name."""
-    scored = rfm.consumer_quintile_segments(customer_orders(spark, data_dir))
+    scored = rfm.consumer_quintile_segments(customer_orders(spark, data_dir), threshold)
     return scored.select("user_id", "r_score", "f_score", "m_score", "fm_score", "segment")
 
 
@@ -130,10 +136,10 @@ def segment_summary_of(customers: DataFrame, segments: DataFrame) -> DataFrame:
         F.coalesce(F.bround(F.col("m"), 2), F.lit(0)).cast("double").alias("avg_monetary"))
 
 
-def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_summary(spark: SparkSession, data_dir: str, threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Customers and mean R, F, M per consumer quintile segment, plus one business-account row."""
     orders = customer_orders(spark, data_dir)
-    customers = rfm.build_rfm(orders).persist()
+    customers = rfm.build_rfm(orders, threshold=threshold).persist()
     scored = rfm.score_quintiles(customers.filter(~F.col("is_b2b")))
     return segment_summary_of(customers, scored)
 
@@ -164,38 +170,42 @@ def rfm_direct_scores(spark: SparkSession, data_dir: str, min_buyers: int = 10)
 
 # ------------------------------------------------------------------ business accounts
 
-def b2b_profile(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+def b2b_profile(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END,
+                threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Business accounts by in-range spend: count and total, mean, largest and smallest spend."""
-    return b2b.b2b_profile(customer_orders(spark, data_dir), start, end)
+    return b2b.b2b_profile(customer_orders(spark, data_dir), start, end, threshold)
 
 
-def b2b_by_channel(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+def b2b_by_channel(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END,
+                   threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Business accounts by in-range spend, grouped by each account's last channel, whole rupiah."""
-    return b2b.b2b_by_channel(customer_orders(spark, data_dir), start, end)
+    return b2b.b2b_by_channel(customer_orders(spark, data_dir), start, end, threshold)
 
 
-def b2b_active_accounts(spark: SparkSession, data_dir: str, start: str = REPORT_START,
-                        end: str = REPORT_END) -> DataFrame:
+def b2b_active_accounts(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END,
+                        threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Business accounts active in a range with in-range RFM and new / existing type."""
-    return b2b.b2b_active_accounts(customer_orders(spark, data_dir), start, end)
+    return b2b.b2b_active_accounts(customer_orders(spark, data_dir), start, end, threshold)
 
 
-def b2b_type_summary(spark: SparkSession, data_dir: str, start: str = REPORT_START,
-                     end: str = REPORT_END) -> DataFrame:
+def b2b_type_summary(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END,
+                     threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Existing, new and total active business accounts: counts, repeat, orders, revenue, means."""
-    return b2b.b2b_type_summary(b2b.b2b_active_accounts(customer_orders(spark, data_dir), start, end))
+    return b2b.b2b_type_summary(b2b_active_accounts(spark, data_dir, start, end, threshold))
 
 
-def b2b_roster(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+def b2b_roster(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END,
+               threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Every account at the business threshold by the range end, with all-history RFM and activity."""
-    return b2b.b2b_roster(customer_orders(spark, data_dir), start, end)
+    return b2b.b2b_roster(customer_orders(spark, data_dir), start, end, threshold)
 
 
-def b2b_coverage(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+def b2b_coverage(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END,
+                 threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Ever, active and inactive business accounts with mean recency, frequency and monetary."""
-    return b2b.b2b_coverage(b2b.b2b_roster(customer_orders(spark, data_dir), start, end))
+    return b2b.b2b_coverage(b2b_roster(spark, data_dir, start, end, threshold))
 
 
-def b2b_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+def b2b_acquisition(spark: SparkSession, data_dir: str, threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Accounts whose all-history spend reaches the threshold, counted by month of first purchase."""
-    return b2b.b2b_acquisition(customer_orders(spark, data_dir))
+    return b2b.b2b_acquisition(customer_orders(spark, data_dir), threshold)

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from pasarlytics.operators import b2b, metrics, rfm
-from pasarlytics.plans import reports
+from pasarlytics.plans import campaign, reports
 from pasarlytics.sources.tables import load_orders, table_path
 
 
@@ -26,6 +26,20 @@ def test_range_filter_and_columns_reach_the_scan(spark, sf001):
     assert read and all("username" not in r and "channel" not in r for r in read)
 
 
+@pytest.mark.parametrize("job", [reports.b2b_active_accounts, reports.b2b_type_summary, campaign.excluded_b2b_repeat])
+def test_end_of_the_period_reaches_the_scan(spark, sf001, job):
+    assert "LessThan(order_ts," in plan_text(job(spark, sf001))
+
+
+def test_job_arguments_reach_the_reports(spark, sf001):
+    few = reports.b2b_acquisition(spark, sf001, threshold=3_000_000).groupBy().sum("accounts").first()[0]
+    assert few < reports.b2b_acquisition(spark, sf001).groupBy().sum("accounts").first()[0]
+    at_risk = reports.explore_customers(spark, sf001, pattern=None, kind="b2c", segment="At Risk")
+    assert 0 < at_risk.count() == reports.quintile_scores(spark, sf001).where("segment = 'At Risk'").count()
+    same_day = campaign.migration_counts(spark, sf001, base_day="2024-03-31", current_day="2024-03-31").where("customers > 0")
+    assert [r.status for r in same_day.collect()] == ["Same"]
+
+
 def single_partition_inputs(text: str) -> list[str]:
     """Operator names feeding each single-partition exchange of a formatted plan."""
     blocks = {}

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pasarlytics.functions.parsing import strip_ws
+from pasarlytics.operators.buyers import buyer_name
 from pasarlytics.operators.rfm import B2B_THRESHOLD, day_after, day_start, in_dates
 
 DEC = "decimal(28,2)"
@@ -182,7 +182,7 @@ def shared_customer_ids(orders: DataFrame, threshold: int = B2B_THRESHOLD) -> Da
     marks ids that reach the business threshold only because several buyers are added together. Totals are taken per
     buyer first, so an id with very many orders is combined before it meets in one task.
     """
-    named = orders.withColumn("buyer", F.lower(strip_ws(F.col("username")))).filter(F.col("buyer") != "")
+    named = orders.withColumn("buyer", buyer_name(F.col("username"))).filter(F.col("buyer").isNotNull())
     per_buyer = named.groupBy("user_id", "buyer").agg(F.sum("spend").alias("spend"))
     shared = per_buyer.groupBy("user_id").agg(
         F.count("*").alias("buyers"), F.sum("spend").cast("decimal(28,2)").alias("monetary"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pasarlytics.operators import ingest, rfm
+from pasarlytics.operators.buyers import segments_with_business
 from pasarlytics.plans.reports import stored_orders
 from pasarlytics.session import scratch_path, warehouse_dir
 from pasarlytics.sources.order_table import ORDERS_CONF, OrderTable, current_table, switch_table
@@ -144,13 +145,11 @@ def refresh_customer_report(spark: SparkSession, data_dir: str, table_dir: str |
     table_dir = table_dir or spark.conf.get(ORDERS_CONF, None) or scratch_path(spark, "orders")
     table, added = add_upload(spark, data_dir, table_dir)
     customers = rfm.build_rfm(rfm.order_rows(table.rows(spark))).persist()
-    segments = rfm.score_quintiles(customers.filter(~F.col("is_b2b"))).select("user_id", "segment")
     new = (spark.read.schema(ORDER_SCHEMA).parquet(added) if added else table.rows(spark).limit(0))
     uploaded = new.groupBy("user_id").agg(F.count_distinct("order_id").alias("uploaded_orders"))
-    report = customers.join(segments, "user_id", "left").join(uploaded, "user_id", "left").select(
+    report = segments_with_business(customers).join(uploaded, "user_id", "left").select(
         "user_id", "username", "recency", "frequency", F.col("monetary").cast("decimal(28,2)").alias("monetary"), "is_b2b",
-        F.when(F.col("is_b2b"), F.lit("B2B")).otherwise(F.col("segment")).alias("segment"),
-        F.coalesce("uploaded_orders", F.lit(0)).cast("bigint").alias("uploaded_orders"))
+        "segment", F.coalesce("uploaded_orders", F.lit(0)).cast("bigint").alias("uploaded_orders"))
     path = write_version(report, report_dir or table_dir.rstrip("/") + "-customer-report")
     customers.unpersist()
     return spark.read.parquet(path)

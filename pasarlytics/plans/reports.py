@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pasarlytics.operators import b2b, metrics, rfm
+from pasarlytics.operators import b2b, buyers, metrics, rfm
 from pasarlytics.operators.rfm import B2B_THRESHOLD
 from pasarlytics.functions.segments import segment_label
 from pasarlytics.plans.params import REPORT_END, REPORT_START
+from pasarlytics.session import warehouse_dir
 from pasarlytics.sources.order_table import ORDERS_CONF, current_table
-from pasarlytics.sources.tables import load_orders as _load, table_path
+from pasarlytics.sources.tables import load_orders as _load, read_table, table_path, write_version
 
 ORDERS_TABLE = "merged_orders"
 
@@ -107,6 +108,37 @@ def explore_customers(spark: SparkSession, data_dir: str, pattern: str | None =
     return found.select("user_id", "username", "recency", "frequency", "monetary", "is_b2b")
 
 
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first month still buy in every later month, and what they have spent."""
+    return buyers.retention_cohorts(customer_orders(spark, data_dir))
+
+
+def named_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders with a time and the `buyer` behind their username, null if there is none."""
+    return stored_orders(spark, data_dir).withColumn("buyer", buyers.buyer_name(F.col("username")))
+
+
+def unify_customers(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                    threshold: int = B2B_THRESHOLD) -> DataFrame:
+    """One record per buyer across channels and ids, written as a table beside two others.
+
+    `links` tells which buyer each stored user_id and username belongs to; `unnamed` holds the rows without a username,
+    whose number is in `unnamed_count`.
+    """
+    table_dir = table_dir or f"{warehouse_dir(spark)}/unified-customers"
+    orders = named_orders(spark, data_dir)
+    write_version(orders.filter(F.col("buyer").isNotNull()).select("user_id", "username", "buyer").distinct(), f"{table_dir}/links")
+    unnamed = spark.read.parquet(write_version(orders.filter(F.col("buyer").isNull()).drop("buyer"), f"{table_dir}/unnamed"))
+    write_version(unnamed.agg(F.count("*").alias("rows")), f"{table_dir}/unnamed_count")
+    return spark.read.parquet(write_version(buyers.unify_customers(orders, threshold), f"{table_dir}/customers"))
+
+
+def trace_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feedback or suggestion the order it follows and the segment of the customer who gave it."""
+    customers = buyers.segments_with_business(build_rfm(spark, data_dir).persist())
+    return buyers.trace_feedback(read_table(spark, data_dir, "feedback"), named_orders(spark, data_dir), customers)
+
+
 def shared_customer_ids(spark: SparkSession, data_dir: str, threshold: int = B2B_THRESHOLD) -> DataFrame:
     """Customer ids that stand for several buyers, and which of them only look like business accounts."""
     return metrics.shared_customer_ids(customer_orders(spark, data_dir), threshold)

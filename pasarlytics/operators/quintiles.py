@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 CUTS = (1, 2, 3, 4)
 #: Rows of one block are numbered in one task; there are as many blocks as the rows need.
-NUMBERS_PER_BLOCK = 1 << 16
+NUMBERS_PER_BLOCK = 1 << 12
 
 
 def cut_keys(rows: DataFrame, number: str, values: dict[str, Column], group_by: tuple[str, ...] = ()) -> DataFrame:

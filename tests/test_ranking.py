@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from pasarlytics.operators.quintiles import NUMBERS_PER_BLOCK, score_by_cuts
 from pasarlytics.operators.ranking import unique_rank
 
 
@@ -31,3 +32,23 @@ def test_unique_rank_within_groups(spark):
     for g, vs in by_group.items():
         for i, v in enumerate(vs):
             assert got[(g, v)] == (i + 1, len(vs))
+
+
+def test_scores_by_cut_keys_equal_scores_of_sorted_ranks(spark):
+    rng = random.Random(11)
+    # numbers lie far apart, so that ties reach over several blocks; the groups have 1, 2 and many rows
+    rows = [(0 if i == 0 else 1 if i < 3 else 2 + i % 2, i * NUMBERS_PER_BLOCK // 300, rng.choice([1, 1, 1, 2, 9]), rng.random())
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "g int, number long, freq int, x double")
+    values = {"f": F.col("freq"), "d": -F.col("x")}
+
+    def want(some):
+        out = {}
+        for name, value in (("f", lambda r: r[2]), ("d", lambda r: -r[3])):
+            for i, r in enumerate(sorted(some, key=lambda r: (value(r), r[1]))):
+                out.setdefault(r[1], []).append(max(1, -(-5 * i // (len(some) - 1))) if len(some) > 1 else 1)
+        return out
+
+    assert {r.number: [r.f, r.d] for r in score_by_cuts(df, "number", values).collect()} == want(rows)
+    grouped = {r.number: [r.f, r.d] for r in score_by_cuts(df, "number", values, ("g",)).collect()}
+    assert grouped == {k: v for g in range(4) for k, v in want([r for r in rows if r[0] == g]).items()}

@@ -30,7 +30,9 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 def character_kinds(assigned_only: bool) -> np.ndarray:
     """For every code point: letter, number, space or other; optionally newer, unnamed letters count as other."""
-    text = "".join(map(chr, range(0xD800))) + "\ue000" * 0x800 + "".join(map(chr, range(0xE000, 0x110000)))
+    codes = np.arange(0x110000, dtype="<u4")
+    codes[0xD800:0xE000] = 0xE000
+    text = codes.tobytes().decode("utf-32-le")
     kinds = np.zeros(len(text), np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
         for m in regex.finditer(pattern, text):

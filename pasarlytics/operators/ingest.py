@@ -103,6 +103,17 @@ def normalize_shopee(lines: DataFrame, check_paid: bool = True) -> DataFrame:
     return _finish_orders(orders, SHOPEE_TIME_FORMATS, "Shopee")
 
 
+def shopee_purchases(lines: DataFrame) -> DataFrame:
+    """Each product that a customer bought (user_id, product), from the lines of orders that `normalize_shopee` returns.
+
+    Products are told apart by name, without white space around it; lines without a name don't count.
+    """
+    name = F.regexp_replace("nama_produk", r"^\s+|\s+$", "")
+    named = shopee_line_checks(lines).filter(F.col("reason").isNull() & (name != "")).select("source_file", "order_id", name.alias("product"))
+    orders = normalize_shopee(lines).select("source_file", "order_id", "user_id")
+    return named.join(orders, ["source_file", "order_id"]).select("user_id", "product").distinct()
+
+
 def tiktok_buyer_numbers(lines: DataFrame) -> DataFrame:
     """Per file, number the distinct (username, province, city) buyers 1, 2, ... by first line.
 

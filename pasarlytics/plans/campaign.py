@@ -8,10 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pasarlytics.operators import campaign, history, rfm
+from pasarlytics.operators import campaign, history, ingest, predictions, rfm
 from pasarlytics.operators.rfm import B2B_THRESHOLD
 from pasarlytics.plans.params import (AT_RISK_VOUCHER_RATE, CAMPAIGN_BASELINE_MONTH, CAMPAIGN_MONTH, COGS_RATE,
                                       LOYAL_VOUCHER_RATE, MIGRATION_LOOKBACK_DAYS)
+from pasarlytics.plans.ingest import shopee_lines
 from pasarlytics.plans.reports import customer_orders
 from pasarlytics.session import warehouse_dir
 from pasarlytics.sources.tables import write_version
@@ -97,6 +98,21 @@ def voucher_list(spark: SparkSession, data_dir: str, table_dir: str | None = Non
     return spark.read.parquet(path).drop("list")
 
 
+def recommend_products(spark: SparkSession, data_dir: str,
+                       segments: tuple[str, ...] = ("At Risk", "Loyal Customers")) -> DataFrame:
+    """Up to three products for every consumer of some segments, judged by what buyers of the same products also bought."""
+    consumers = rfm.consumer_quintile_segments(customer_orders(spark, data_dir)).filter(F.col("segment").isin(*segments))
+    return predictions.recommend_products(ingest.shopee_purchases(shopee_lines(spark, data_dir)), consumers.select("user_id", "segment"))
+
+
+def predict_buyers(spark: SparkSession, data_dir: str, month: str = CAMPAIGN_MONTH, earlier_months: int = 3) -> DataFrame:
+    """How likely each consumer orders in a month, learned from the months before it, and who did."""
+    months = [campaign.month_bounds(month)]
+    for _ in range(earlier_months):
+        months.append(campaign.month_bounds((months[-1][0] - dt.timedelta(days=1)).strftime("%Y-%m")))
+    return predictions.predict_buyers(customer_orders(spark, data_dir), months[0], months[1:])
+
+
 def _orders_until(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
     return customer_orders(spark, data_dir).filter(rfm.in_dates(F.col("order_ts"), None, campaign.month_bounds(month)[1]))
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pasarlytics.llm.bpe import Bpe, decode_ids, encode_texts, load_bpe
@@ -97,6 +98,30 @@ def test_packed_pieces_hold_every_id_once(odd_docs, no_docs, tokenizers_dir):
     assert pack_documents(no_docs, path, 1).count() == 0
 
 
+def test_limits_on_loss_and_segments_hold(spark, prose, tokenizers_dir):
+    """Made-up instructions with answers: no limit is passed, every id is placed once and nothing needs padding."""
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    rows = [(i, f"{prose(1 + i * 7 % 90, i)}é:", prose(i * 13 % 300, 900 + i)) for i in range(150)] + [(500 + i, "a", "b") for i in range(300)]
+    rows += [(900, prose(2000, 7), "short"), (901, "", prose(2000, 8)), (902, "only asked", "")]
+    docs = spark.createDataFrame([(i, p + a, len(p) if i % 5 else None) for i, p, a in rows], "doc_id long, text string, asked int")
+    bpe, limits, places, held = load_bpe(path), Limits(512, 16, 128), defaultdict(list), defaultdict(list)
+    loss = defaultdict(int)
+    for r in pack_documents(docs, path, 1, limits, F.col("asked")).collect():
+        places[r.doc_id].append((r.start, r.length))
+        held[r.sequence_id].append((r.length, r.loss_tokens))
+        loss[r.doc_id] += r.loss_tokens
+    for i, prompt, answer in rows:
+        ids = bpe.encode([prompt + answer])[0].tolist()
+        ends = np.cumsum([len(bpe.tokens[t]) for t in ids])
+        bare = int((ends <= len(prompt.encode())).sum()) if i % 5 else 0
+        assert loss[i] == len(ids) + 1 - bare
+        spans = sorted(places[i])
+        assert [s for s, _ in spans] == np.cumsum([0, *(n for _, n in spans)])[:-1].tolist() and sum(n for _, n in spans) == len(ids) + 1
+    for pieces in held.values():
+        total = sum(n for n, _ in pieces)
+        assert total <= 512 and total & (total - 1) == 0 and len(pieces) <= 16 and sum(n for _, n in pieces) <= 128
+
+
 def test_totals_follow_inserts_deletes_and_revisions(spark, odd_docs, tokenizers_dir, tmp_dir):
     counts = count_tokens(odd_docs, os.path.join(tokenizers_dir, "byte_bpe_50k.json"), "v1").cache()
     table = f"{tmp_dir}/totals"

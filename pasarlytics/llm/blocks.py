@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +14,16 @@ BLOCK_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_powers = np.ones(1, np.uint64)
-_inverses = np.ones(1, np.uint64)
+
+
+def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the base of hashes and of its inverse, from 0 to `n`."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(n, x))) for x in (_BASE, _INVERSE))
+
+
+@lru_cache(maxsize=1)
+def _block_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers_to(BLOCK_BYTES)
 
 
 def byte_table(separators: bytes) -> np.ndarray:
@@ -94,14 +103,22 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hash of each data[start:end]; it depends on those bytes alone."""
-    global _powers, _inverses
-    if len(_powers) <= len(data):
-        _powers = np.cumprod(np.r_[np.uint64(1), np.full(len(data), _BASE)])
-        _inverses = np.cumprod(np.r_[np.uint64(1), np.full(len(data), _INVERSE)])
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * _inverses[start] + (end - start).astype(np.uint64))
+    """64-bit hash of each data[start:end]; it depends on those values alone. Spans are in order and don't overlap.
+
+    Runs of spans of up to BLOCK_BYTES values are hashed at a time, so memory doesn't follow the length of `data`.
+    """
+    out = np.empty(len(start), np.uint64)
+    i = 0
+    while i < len(start):
+        j = max(i + 1, int(np.searchsorted(end, start[i] + BLOCK_BYTES, "right")))
+        run = data[start[i] : end[j - 1]]
+        powers, inverses = _block_powers() if len(run) <= BLOCK_BYTES else _powers_to(len(run))
+        sums = np.zeros(len(run) + 1, np.uint64)
+        np.cumsum((run.astype(np.uint64) + np.uint64(1)) * powers[: len(run)], out=sums[1:])
+        low, high = start[i:j] - start[i], end[i:j] - start[i]
+        out[i:j] = mix((sums[high] - sums[low]) * inverses[low] + (high - low).astype(np.uint64))
+        i = j
+    return out
 
 
 def gram_hashes(hashes: np.ndarray, row: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,13 @@ from pasarlytics.llm.bpe import small_batches
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 """Names of licenses; every place where one stands counts."""
 
+NAMES = {
+    "bsd license": "bsd", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "gnu gpl": "gpl", "gnu lgpl": "lgpl", "gnu agpl": "agpl",
+    "lesser general public license": "lgpl", "affero general public license": "agpl", "mozilla public license": "mpl",
+    "eclipse public license": "epl", "isc license": "isc", "boost software license": "bsl",
+}
+"""More names, which only add labels."""
+
 NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
             "documentation files the software to deal in the software without restriction"),
@@ -30,7 +37,7 @@ NOTICES = [
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike"),
 ]
-"""Opening words of public license notices, lower-cased and without punctuation."""
+"""Opening words of public license notices, lower-cased and without punctuation; 68 words at most, so that 64 bits mark places."""
 
 PHRASE_GRAM, NOTICE_GRAM = 2, 5
 LEAST_COVER = 0.6
@@ -57,7 +64,7 @@ def templates(spark: SparkSession) -> DataFrame:
     One more row, of hash 0 and template -1, pairs with the mark that every text carries.
     """
     rows = [(0, -1, "", 0, 0)]
-    for k, known in ((PHRASE_GRAM, [(label, text) for text, label in PHRASES.items()]), (NOTICE_GRAM, NOTICES)):
+    for k, known in ((PHRASE_GRAM, [(label, text) for text, label in (PHRASES | NAMES).items()]), (NOTICE_GRAM, NOTICES)):
         for i, hashes, _ in _grams(pa.array([text for _, text in known]), k):
             rows += [(int(h), i + 1000 * k, known[i][0], place, len(hashes)) for place, h in enumerate(hashes.view(np.int64))]
     return spark.createDataFrame(rows, "gram long, template int, label string, place int, grams int")
@@ -89,7 +96,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     All rolling word sequences are joined with those of the phrases and notices. A match votes for a diagonal:
     its place in the text less its place in the template. A phrase stands where its diagonal has all votes.
-    Votes for a notice are added over neighbouring diagonals. Only matches are grouped, so a text's length
+    Neighbouring diagonals of a notice are merged, and their span is verified: what counts is the share of the
+    notice's own word sequences that stand there, each taken once. Only matches are grouped, so a text's length
     does not matter. Columns: doc_id, n_words, n_base (places of phrases), first_word and last_word (their
     least and greatest first word), base_labels, labels and score: the largest share found of any phrase or
     notice that counts. Null and empty texts have no words. Repeated rows each get a row; other columns
@@ -101,12 +109,14 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     is_notice = F.col("template") >= 1000 * NOTICE_GRAM
     votes = votes.withColumn("diagonal", F.when(F.col("template") >= 0, F.col("at") - F.when(is_notice, pairs).otherwise(0) - F.col("place")))
     votes = votes.where((F.col("template") < 0) | (is_notice == (F.col("at") >= pairs)))
-    lines = votes.groupBy("row", "doc_id", "n_words", "template", "label", "grams", "diagonal").agg(F.count("*").alias("votes"))
+    lines = votes.groupBy("row", "doc_id", "n_words", "template", "label", "grams", "diagonal").agg(
+        F.count("*").alias("votes"), F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"))
     near = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(-SHIFT, SHIFT)
-    lines = lines.withColumn("held", F.when(is_notice, F.least(F.sum("votes").over(near), F.col("grams"))).otherwise(F.col("votes")))
+    lines = lines.withColumn("held", F.when(is_notice, F.bit_count(F.bit_or("places").over(near))).otherwise(F.col("votes")))
     cover = F.col("held") / F.col("grams")
-    is_base = (F.col("template") >= 0) & ~is_notice & (F.col("votes") == F.col("grams"))
-    counts = is_base | (is_notice & (cover >= LEAST_COVER))
+    is_name = (F.col("template") >= 0) & ~is_notice & (F.col("votes") == F.col("grams"))
+    is_base = is_name & (F.col("template") < 1000 * PHRASE_GRAM + len(PHRASES))
+    counts = is_name | (is_notice & (cover >= LEAST_COVER))
     join = lambda when: F.array_join(F.array_sort(F.collect_set(F.when(when, F.col("label")))), ",")
     return lines.groupBy("row", "doc_id", "n_words").agg(
         F.count_if(is_base).alias("n_base"), F.min(F.when(is_base, F.col("diagonal"))).cast("long").alias("first_word"),

@@ -77,12 +77,12 @@ def build_index(vectors: DataFrame, pivots: np.ndarray, prefix: int = PREFIX) ->
 
 
 def search_block(index: dict[str, bytes], query_ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray,
-                 prefix: int, k: int) -> list[tuple[int, int, float]]:
+                 prefix: int, k: int, rerank: float = RERANK_SHARE) -> list[tuple[int, int, float]]:
     """The `k` nearest rows of one index block to each query: (query id, vec_id, Euclidean distance)."""
     ids, of = np.frombuffer(index["ids"], "<i8"), np.frombuffer(index["distinct"], "<i4")
     vectors = np.frombuffer(index["vectors"], "<f8").reshape(-1, pivots.shape[1])
     ends, posted, ranks = (np.frombuffer(index[c], "<i4") for c in ("posting_ends", "posted", "ranks"))
-    keep = min(len(vectors), max(20 * k, int(np.ceil(RERANK_SHARE * len(vectors)))))
+    keep = min(len(vectors), max(20 * k, int(np.ceil(rerank * len(vectors)))))
     members = np.argsort(of, kind="stable")
     starts = np.append(0, np.cumsum(np.bincount(of, minlength=len(vectors))))
     out = []
@@ -102,12 +102,14 @@ def search_block(index: dict[str, bytes], query_ids: np.ndarray, queries: np.nda
     return out
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "vec_id", column: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "vec_id", column: str = "embedding",
+            rerank: float = RERANK_SHARE) -> DataFrame:
     """The `k` nearest vectors found for each query: query_id, rank from 1, vec_id and Euclidean distance `score`.
 
     Queries come in blocks of about QUERY_ROWS and meet every block of the index; a task holds one of each, and
     passes on `k` rows per query. Null, zero and non-finite vectors take no part, nor do those whose length is
     not the most common one. A query's own id is never its neighbour. Ties go to the smaller vec_id.
+    `rerank` is the share of each block's vectors whose true distance is taken; at 1 the search is exact.
     """
     spark = vectors.sparkSession
     checkpoint_dir(spark)
@@ -128,7 +130,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
             found = search_block(row, np.frombuffer(row["query_ids"], "<i8"),
-                                 np.frombuffer(row["queries"], "<f8").reshape(-1, pivots.shape[1]), pivots, PREFIX, k)
+                                 np.frombuffer(row["queries"], "<f8").reshape(-1, pivots.shape[1]), pivots, PREFIX, k, rerank)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64()))]
                                              if found else [pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())],
                                              names=["query_id", "vec_id", "score"])

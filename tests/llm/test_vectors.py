@@ -31,3 +31,14 @@ def test_few_or_no_vectors(spark):
     assert [(r.query_id, r.vec_id) for r in nearest(few, few.where("vec_id = 1")).collect()] == [(1, 2)]
     assert nearest(few.where("false"), few).count() == 0
     assert nearest(few, few.where("false")).count() == 0
+
+
+def test_search_is_exact_when_all_are_reranked(spark):
+    rows = np.random.default_rng(1).normal(size=(2000, 32))
+    vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest(vectors, vectors.where("vec_id % 40 = 0"), rerank=1.0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for q in range(0, 2000, 40):
+        distance = np.sqrt(((rows - rows[q]) ** 2).sum(1))
+        assert found[q] == [i for i in np.lexsort((np.arange(2000), distance)) if i != q][:10]

@@ -78,3 +78,18 @@ def test_results_do_not_depend_on_input_partitioning(spark, odd):
             _rows(b2b.b2b_roster(o, "2024-01-01", "2024-06-30"), ["user_id", "recency", "monetary", "is_active"]),
         ))
     assert outs[0] == outs[1] == outs[2]
+
+
+@pytest.mark.parametrize("busy_rows", [1_000_000, 3])
+def test_customers_with_very_many_orders_count_like_others(spark, monkeypatch, busy_rows):
+    monkeypatch.setattr(rfm, "BUSY_ROWS", busy_rows)
+    rows = [(f"U{i % 4 if i < 9 else 0}", f"O{i % 20}", i, f"name{i}") for i in range(40)]
+    orders = spark.createDataFrame(rows, "user_id string, order_id string, day int, username string").selectExpr(
+        "*", "timestamp_ntz'2024-01-01' + make_dt_interval(day) AS order_ts", "CAST(1 AS decimal(18,2)) AS spend", "'Shopee' AS channel")
+    own = {u: [r for r in rows if r[0] == u] for u, *_ in rows}
+    assert {(r.user_id, r.username, r.frequency, int(r.monetary), r.recency, r.last_order_id) for r in rfm.build_rfm(orders).collect()} == {
+        (u, of[0][3], len({r[1] for r in of}), len(of), 40 - of[-1][2], of[-1][1]) for u, of in own.items()}
+
+
+def test_orders_are_shuffled_once_per_customer_table(spark, sf001):
+    assert len(re.findall(r"\n\(\d+\) Exchange", plan_text(reports.build_rfm(spark, sf001)))) == 1

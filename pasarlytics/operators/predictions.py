@@ -3,35 +3,42 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pasarlytics.operators.rfm import B2B_THRESHOLD
+from pasarlytics.operators.rfm import B2B_THRESHOLD, latest_and_busy, per_customer
 
 SIGNS = ["orders", "recent_orders", "days_since_order"]
 RECENT_DAYS = 90
 
 
-def buyer_signs(orders: DataFrame, first: dt.date, last: dt.date, threshold: int = B2B_THRESHOLD) -> DataFrame:
-    """Consumers known before the day ``first``: signs of interest from earlier orders, and ``bought`` from first to last.
+def buyer_signs(orders: DataFrame, months: list[tuple[dt.date, dt.date]], threshold: int = B2B_THRESHOLD) -> DataFrame:
+    """For each of ``months``, by its place in the list, the consumers known before its first day.
 
-    Consumers are customers whose spend before ``first`` is below ``threshold``. Counts and days are taken as logarithms.
+    Columns: month, user_id, signs of interest from orders before that day, and ``bought`` from the first day to the last.
+    Consumers are customers whose spend before that day is below ``threshold``. Counts and days are taken as logarithms.
+    All months are counted in one pass over the orders.
     """
-    before = F.col("order_ts") < F.lit(first)
-    recent = before & (F.col("order_ts") >= F.lit(first - dt.timedelta(days=RECENT_DAYS)))
-    one = orders.filter(F.col("order_ts") < F.lit(last + dt.timedelta(days=1))).groupBy("user_id", "order_id").agg(
-        F.max(before).alias("before"), F.max(recent).alias("recent"), F.max(~before).alias("after"),
-        F.max(F.when(before, F.col("order_ts"))).alias("last_ts"), F.sum(F.when(before, F.col("spend"))).alias("spend"))
-    each = one.groupBy("user_id").agg(
-        F.count_if("before").alias("n"), F.count_if("recent").alias("n_recent"), F.max("last_ts").alias("last_ts"),
-        F.sum("spend").alias("spend"), F.max("after").alias("bought"), F.max("before").alias("known"))
-    return each.filter(F.col("known") & (F.col("spend") < threshold)).select(
-        "user_id", F.log1p("n").alias("orders"), F.log1p("n_recent").alias("recent_orders"),
-        F.log1p(F.date_diff(F.lit(first), "last_ts")).alias("days_since_order"), "bought")
+    per_order, per_user, found = [], [], []
+    for i, (first, last) in enumerate(months):
+        before = F.col("order_ts") < F.lit(first)
+        recent = before & (F.col("order_ts") >= F.lit(first - dt.timedelta(days=RECENT_DAYS)))
+        after = ~before & (F.col("order_ts") < F.lit(last + dt.timedelta(days=1)))
+        per_order += [F.max(before).alias(f"before{i}"), F.max(recent).alias(f"recent{i}"), F.max(after).alias(f"after{i}"),
+                      F.max(F.when(before, F.col("order_ts"))).alias(f"last_ts{i}"), F.sum(F.when(before, F.col("spend"))).alias(f"spend{i}")]
+        per_user += [F.count_if(f"before{i}").alias(f"n{i}"), F.count_if(f"recent{i}").alias(f"n_recent{i}"),
+                     F.max(f"last_ts{i}").alias(f"last_ts{i}"), F.sum(f"spend{i}").alias(f"spend{i}"), F.max(f"after{i}").alias(f"bought{i}")]
+        found.append(F.struct(
+            F.lit(i).alias("month"), F.log1p(f"n{i}").alias("orders"), F.log1p(f"n_recent{i}").alias("recent_orders"),
+            F.log1p(F.date_diff(F.lit(first), f"last_ts{i}")).alias("days_since_order"), F.col(f"bought{i}").alias("bought"),
+            ((F.col(f"n{i}") > 0) & (F.col(f"spend{i}") < threshold)).alias("consumer")))
+    needed = orders.filter(F.col("order_ts") < F.lit(max(last for _, last in months) + dt.timedelta(days=1)))
+    each = per_customer(needed, latest_and_busy(needed)[1], lambda rows: rows.groupBy("user_id", "order_id").agg(*per_order)
+                        .groupBy("user_id").agg(*per_user))
+    return each.select("user_id", F.explode(F.array(*found)).alias("found")).select("user_id", "found.*").filter("consumer").drop("consumer")
 
 
 def predict_buyers(orders: DataFrame, month: tuple[dt.date, dt.date], earlier: list[tuple[dt.date, dt.date]],
@@ -41,9 +48,10 @@ def predict_buyers(orders: DataFrame, month: tuple[dt.date, dt.date], earlier: l
     A logistic regression learns from all consumers of the ``earlier`` months, so no order from ``month`` on
     influences a score. Without earlier consumers every score is 0.
     """
-    known = reduce(DataFrame.union, [buyer_signs(orders, *m, threshold) for m in earlier])
+    # the fit reads its rows several times
+    signs = buyer_signs(orders, [month, *earlier], threshold).persist()
+    consumers, known = signs.filter("month = 0"), signs.filter("month > 0")
     known = VectorAssembler(inputCols=SIGNS, outputCol="signs").transform(known.withColumn("label", F.col("bought").cast("double")))
-    consumers = buyer_signs(orders, *month, threshold)
     if known.isEmpty():
         return consumers.select("user_id", F.lit(0.0).alias("score"), "bought")
     model = LogisticRegression(featuresCol="signs", labelCol="label").fit(known)

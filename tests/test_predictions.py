@@ -55,3 +55,8 @@ def test_scores_tell_buyers_apart_and_fit_their_share(spark, sf001):
 
 def test_odd_orders_are_scored(spark, data_root):
     assert all(r.score is not None and r.bought is not None for r in campaign.predict_buyers(spark, f"{data_root}/odd").collect())
+
+
+def test_orders_are_shuffled_once_for_all_months(spark, sf001, capsys):
+    campaign.predict_buyers(spark, sf001).explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[-1].count("Exchange") == 1

@@ -72,7 +72,8 @@ def running_month_revenue(spark: SparkSession, orders_stream: DataFrame, table_d
 
     No watermark is set, so no row is ever dropped for lateness; the state holds one row per
     month and channel, which grows with the calendar, not with the orders. Each micro-batch
-    emits the changed totals, and the table's next version replaces exactly those keys.
+    emits the changed totals, and the table's next version replaces exactly those keys. The changed
+    totals are shuffled before they meet in one file, so each part of the state keeps a task of its own.
     """
     totals = (orders_stream
               .filter(F.col("order_ts").isNotNull() & F.col("user_id").isNotNull() & F.col("channel").isNotNull())
@@ -82,11 +83,12 @@ def running_month_revenue(spark: SparkSession, orders_stream: DataFrame, table_d
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         current = read_current(spark, table_dir, REVENUE_SCHEMA)
-        updated = batch.select("month", "channel", "revenue")
+        changed = updated = batch.select("month", "channel", "revenue").repartition(1).persist()
         if current is not None:
-            updated = current.join(updated.select("month", "channel"), ["month", "channel"], "left_anti") \
-                .unionByName(updated)
+            updated = current.join(changed.select("month", "channel"), ["month", "channel"], "left_anti") \
+                .unionByName(changed)
         write_version(updated.coalesce(1), table_dir)
+        changed.unpersist()
 
     (totals.writeStream.outputMode("update").foreachBatch(write_batch)
      .option("checkpointLocation", checkpoint)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pasarlytics.plans import streams
 from pasarlytics.plans.ingest import WHATSAPP_RAW_SCHEMA
 from pasarlytics.sources.order_table import current_table
-from pasarlytics.sources.tables import ORDER_SCHEMA, read_current
+from pasarlytics.sources.tables import ORDER_SCHEMA, read_current, write_version
 from pasarlytics.streaming import orders as streaming
 from pasarlytics.streaming import uploads
 
@@ -71,6 +71,22 @@ def test_running_month_revenue_accepts_late_rows(spark, tmp_dir):
     assert got == {("2024-09", "Shopee"): 105, ("2024-01", "Shopee"): 7}
 
 
+def test_each_part_of_the_revenue_state_has_its_own_task(spark, tmp_dir, monkeypatch):
+    tasks = []
+
+    def write(df, table_dir):
+        path = write_version(df, table_dir)
+        tracker = spark.sparkContext.statusTracker()
+        for job in tracker.getJobIdsForGroup(spark.sparkContext.getLocalProperty("spark.jobGroup.id")):
+            tasks.extend(s.numTasks for s in map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds) if s)
+        return path
+
+    monkeypatch.setattr(streaming, "write_version", write)
+    spark.createDataFrame([("A", dt.datetime(2024, 9, 1), "x", "U", None, "Shopee")], ORDER_SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/src")
+    streaming.running_month_revenue(spark, spark.readStream.schema(ORDER_SCHEMA).parquet(f"{tmp_dir}/src"), f"{tmp_dir}/rev", f"{tmp_dir}/ckpt")
+    assert max(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_uploaded_files_in_any_order_and_batches(spark, tmp_dir):
     """The files are made up; an earlier upload that arrives last replaces the row of a later one."""
     shopee = lambda *rows: "\n".join(["No. Pesanan,Waktu Pesanan Dibuat,Username (Pembeli),Jumlah,Harga Awal,User ID", *rows]).encode()

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from pasarlytics.llm.components import components
 from pasarlytics.llm.context_tree import kt_log, score_texts, weigh
 from pasarlytics.llm.licenses import NOTICES, find_licenses
 from pasarlytics.llm.outliers import judge_texts
-from pasarlytics.llm.passages import shared_passages, without_repeats
+from pasarlytics.llm.passages import distinct_shingles, held_in, least_in_windows, shared_passages, without_repeats
 from pasarlytics.llm.simhash import near_duplicates
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -121,6 +122,22 @@ def test_shared_passages_are_found_and_cut(spark, odd_docs, no_docs, prose):
     assert without_repeats(odd_docs).count() == odd_docs.count() and shared_passages(no_docs).count() == 0
 
 
+def test_a_text_that_many_pairs_share_is_hashed_once():
+    one, other = "a b c d e f g", "b c d e f g h"
+    shingles, at = distinct_shingles(pa.array([one, other, one, None, one]))
+    assert [len(s) for s in shingles] == [3, 3, 0] and at == [0, 1, 0, 2, 0]
+    assert held_in(shingles[0], np.sort(shingles[1])).tolist() == [False, True, True]
+    assert not held_in(shingles[0], shingles[2]).any()
+
+
+def test_least_places_in_windows_equal_a_plain_search():
+    values = np.random.default_rng(5).integers(0, 40, 300).astype(np.uint64) << np.uint64(50)
+    row = np.repeat([0, 1, 2], [150, 20, 130])
+    place, first = least_in_windows(values, row, 46)
+    assert first.tolist() == [*range(105), *range(170, 255)]
+    assert place.tolist() == [i + int(np.argmin(values[i : i + 46])) for i in first]
+
+
 def test_passages_with_a_common_phrase_are_found(spark, prose):
     phrase = prose(36, 7)
     rows = [(0, f"{prose(40, 1000)} {phrase} {prose(40, 1001)}")]
